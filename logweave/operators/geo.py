@@ -48,11 +48,11 @@ def locate(addresses: DataFrame, ranges: DataFrame, ip: str = "ip",
     contains its ``ip`` (null when none does, or the text is not a dotted IPv4 address)."""
     blocks = blocked_ranges(ranges).select("_block", "ip_lo", "ip_hi", *columns)
     blocks = broadcast_if_bounded(blocks)
-    keyed = addresses.withColumn("_n", ipv4_number(ip)).withColumn("_block", F.shiftright("_n", BLOCK_BITS))
+    keyed = addresses.withColumn("_ipnum", ipv4_number(ip)).withColumn("_block", F.shiftright("_ipnum", BLOCK_BITS))
     cond = (
         (keyed["_block"] == blocks["_block"])
-        & (keyed["_n"] >= blocks["ip_lo"])
-        & (keyed["_n"] <= blocks["ip_hi"])
+        & (keyed["_ipnum"] >= blocks["ip_lo"])
+        & (keyed["_ipnum"] <= blocks["ip_hi"])
     )
     joined = keyed.join(blocks, cond, "left")
     return joined.select(*[keyed[c] for c in addresses.columns], *[blocks[c] for c in columns])
