@@ -20,9 +20,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before expensive per-row work.
+
+    Parsing JSON dominates the cost of every job, and a Parquet file with a
+    single row group is read by a single task.  When the scan has fewer splits
+    than the cluster's default parallelism, rows are dealt round-robin to that
+    many partitions; a large table already has more splits and is left as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, file_name, line_no, line``: one row per line of a landed log file."""
-    return read_table(spark, folder, "log_lines")
+    return spread(read_table(spark, folder, "log_lines"))
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +46,7 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_messages(spark: SparkSession, folder: str) -> DataFrame:
     """``partition, offset, msg_key, payload, publish_ts``: one row per delivered message."""
-    return read_table(spark, folder, "visit_messages")
+    return spread(read_table(spark, folder, "visit_messages"))
 
 
 def visitor_pool(spark: SparkSession, folder: str) -> DataFrame:
