@@ -46,12 +46,19 @@ def _within_chunk(events: DataFrame, tie: str, gap_seconds: int, chunk_seconds:
     )
 
 
-def _numbered_pieces(piece_pages: DataFrame, gap_seconds: int) -> DataFrame:
-    """One row per piece with its global ``session_no`` per visitor."""
-    gap_us = int(gap_seconds) * 1_000_000
-    pieces = piece_pages.groupBy("id", "_c", "_piece").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n")
+def _pieces(ordered: DataFrame) -> DataFrame:
+    """One row per (visitor, chunk, piece): first and last event time, events, and the set
+    of its pages.  The input is already hash-partitioned by (visitor, chunk), so this
+    aggregation needs no further shuffle; each page set is bounded by distinct pages."""
+    return ordered.groupBy("id", "_c", "_piece").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"),
+        F.collect_set("page").alias("_pages"),
     )
+
+
+def _numbered_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Pieces with their global ``session_no`` per visitor (a window over pieces, not events)."""
+    gap_us = int(gap_seconds) * 1_000_000
     w = Window.partitionBy("id").orderBy("_c", "_piece")
     prev_end = F.lag("_end").over(w)
     new = F.when(prev_end.isNull() | ((F.col("_start") - prev_end) > gap_us), 1).otherwise(0)
@@ -65,50 +72,69 @@ def sessionize(events: DataFrame, tie: str = "line_id", gap_seconds: int = DEFAU
     """Sessions per visitor: ``id, session_no, session_start, session_end, page_views, pages``.
 
     ``events`` needs ``id``, ``event_time``, ``page`` and the tie-break column ``tie``.
+    One chain of operators: events are read once.
     """
     ordered = _within_chunk(events, tie, gap_seconds, chunk_seconds)
-    piece_pages = ordered.groupBy("id", "_c", "_piece", "page").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n")
-    )
-    numbered = _numbered_pieces(piece_pages, gap_seconds)
-    sessions = numbered.groupBy("id", "session_no").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("page_views")
+    numbered = _numbered_pieces(_pieces(ordered), gap_seconds)
+    # One row per (piece, page); a piece's counts ride on its first row only.
+    exploded = numbered.select("id", "session_no", "_start", "_end", "_n", F.posexplode_outer("_pages").alias("_pos", "page"))
+    sessions = exploded.groupBy("id", "session_no").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"),
+        F.sum(F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, F.col("_n"))).alias("page_views"),
+        F.countDistinct("page").alias("pages"),
     )
-    pages = (
-        piece_pages.select("id", "_c", "_piece", "page")
-        .join(numbered.select("id", "_c", "_piece", "session_no"), ["id", "_c", "_piece"])
-        .groupBy("id", "session_no")
-        .agg(F.countDistinct("page").alias("pages"))
-    )
-    return sessions.join(pages, ["id", "session_no"], "left").select(
+    return sessions.select(
         "id", "session_no",
         F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"),
         F.col("page_views").cast("bigint").alias("page_views"),
-        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
+        F.col("pages").cast("bigint").alias("pages"),
     )
 
 
 def page_transitions(events: DataFrame, tie: str = "line_id", gap_seconds: int = DEFAULT_GAP_SECONDS,
                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Counts of direct moves ``from_page -> to_page`` between consecutive events of one session."""
+    """Counts of direct moves ``from_page -> to_page`` between consecutive events of one session.
+
+    One chain, reading the events once:
+
+    1. per (visitor, chunk), each event gets the previous event of the chunk;
+    2. events collapse to (visitor, chunk, from, to) counts, keeping the
+       chunk's first and last event -- no shuffle, the rows are already
+       partitioned by (visitor, chunk);
+    3. those collapse to one row per chunk (its move counts, bounded by
+       distinct page pairs, and its first and last event), again without a
+       shuffle;
+    4. chunk rows are ordered per visitor to add the move from each chunk's
+       last event to the next chunk's first, when within the gap;
+    5. all moves are summed per (from, to).
+    """
     gap_us = int(gap_seconds) * 1_000_000
-    ordered = _within_chunk(events, tie, gap_seconds, chunk_seconds)
-    inner = ordered.filter(F.col("_prev_t").isNotNull() & ((F.col("_t") - F.col("_prev_t")) <= gap_us)).select(
-        F.col("_prev_page").alias("from_page"), F.col("page").alias("to_page")
+    w = Window.partitionBy("id", "_c").orderBy("_t", "_tie")
+    ordered = _keyed(events, tie, chunk_seconds).select(
+        "*", F.lag("_t").over(w).alias("_prev_t"), F.lag("page").over(w).alias("_prev_page"),
+    )
+    inner = F.col("_prev_t").isNotNull() & ((F.col("_t") - F.col("_prev_t")) <= gap_us)
+    point = F.struct("_t", "_tie", "page")
+    pairs = ordered.groupBy(
+        "id", "_c", inner.alias("_inner"), F.col("_prev_page").alias("_from"), F.col("page").alias("_to")
+    ).agg(F.count(F.lit(1)).alias("_n"), F.min(point).alias("_first"), F.max(point).alias("_last"))
+    chunks = pairs.groupBy("id", "_c").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.collect_list(F.when(F.col("_inner"), F.struct("_from", "_to", "_n"))).alias("_moves"),
     )
-    order_key = F.struct("_t", "_tie")
-    chunks = ordered.groupBy("id", "_c").agg(
-        F.min("_t").alias("_first_t"), F.min_by("page", order_key).alias("_first_page"),
-        F.max("_t").alias("_last_t"), F.max_by("page", order_key).alias("_last_page"),
+    wc = Window.partitionBy("id").orderBy("_c")
+    prev_last = F.lag("_last").over(wc)
+    linked = chunks.select(
+        "_moves",
+        F.when(prev_last.isNotNull() & ((F.col("_first._t") - prev_last.getField("_t")) <= gap_us),
+               F.struct(prev_last.getField("page").alias("_from"), F.col("_first.page").alias("_to"),
+                        F.lit(1).cast("bigint").alias("_n"))).alias("_across"),
     )
-    w = Window.partitionBy("id").orderBy("_c")
-    across = (
-        chunks.select("_first_t", "_first_page", F.lag("_last_t").over(w).alias("_pt"), F.lag("_last_page").over(w).alias("_pp"))
-        .filter(F.col("_pt").isNotNull() & ((F.col("_first_t") - F.col("_pt")) <= gap_us))
-        .select(F.col("_pp").alias("from_page"), F.col("_first_page").alias("to_page"))
+    moves = linked.select(F.explode(F.concat("_moves", F.array_compact(F.array("_across")))).alias("_m"))
+    return moves.groupBy(F.col("_m._from").alias("from_page"), F.col("_m._to").alias("to_page")).agg(
+        F.sum("_m._n").cast("bigint").alias("transitions")
     )
-    return inner.unionByName(across).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def sessions_by_day(sessions: DataFrame) -> DataFrame:
