@@ -100,17 +100,16 @@ def first_seen_by_visitor(events: DataFrame) -> DataFrame:
 
 
 def daily_active_visitors(events: DataFrame) -> DataFrame:
-    day = utc_date("event_time")
-    daily = events.groupBy(day.alias("day")).agg(
-        F.countDistinct("id").alias("visitors"), F.count(F.lit(1)).alias("page_views")
-    )
-    newcomers = (
-        first_seen_by_visitor(events)
-        .groupBy(utc_date("first_seen").alias("day"))
-        .agg(F.count(F.lit(1)).alias("new_visitors"))
-    )
-    return daily.join(newcomers, "day", "left").select(
-        "day", "visitors", "page_views", F.coalesce("new_visitors", F.lit(0)).alias("new_visitors")
+    """Visitors, page views and first-time visitors per UTC day.
+
+    Events collapse to (visitor, day) counts; a window per visitor over those
+    few rows finds each visitor's first day, so the events are read once."""
+    per = events.groupBy("id", utc_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("day").over(Window.partitionBy("id"))
+    return per.withColumn("_first", first).groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.sum("_n").cast("bigint").alias("page_views"),
+        F.count(F.when(F.col("day") == F.col("_first"), 1)).alias("new_visitors"),
     )
 
 
@@ -165,7 +164,9 @@ def dense_minute_counts(events: DataFrame) -> DataFrame:
     day, exploded on the executors), so no single task builds the whole range.
     """
     counts = minute_counts(events)
-    bounds = counts.agg(F.min("_ws").alias("lo"), F.max("_ws").alias("hi"))
+    # The sum keeps the count column alive in this branch, so both uses of
+    # ``counts`` plan identically and share one exchange (one read of the events).
+    bounds = counts.agg(F.min("_ws").alias("lo"), F.max("_ws").alias("hi"), F.sum("page_views").alias("_total"))
     days = bounds.select(
         "lo", "hi",
         F.explode(F.sequence(F.col("lo") - F.pmod("lo", F.lit(86400)), F.col("hi"), F.lit(86400))).alias("_day"),
@@ -301,20 +302,28 @@ def unknown_visitors(events: DataFrame, pool: DataFrame) -> DataFrame:
 
 
 def retention_by_first_day(events: DataFrame) -> DataFrame:
+    """Cohorts by first active UTC day and how many of each return on each later day.
+
+    One chain: distinct (visitor, day) pairs; a window per visitor (at most
+    one row per active day) gives its cohort; counts per (cohort, offset)
+    are small, and each cohort's offsets up to the last active day are
+    filled from a per-cohort map, with zeros for days nobody returned."""
     active = events.select("id", utc_date("event_time").alias("day")).distinct()
-    first = active.groupBy("id").agg(F.min("day").alias("cohort_day"))
-    # The last active date, as a scalar subquery (one value, no join).
-    last_day = active.agg(F.max("day")).scalar()
-    sizes = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_size"))
-    returns = (
-        active.join(first, "id")
-        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset"))
-        .agg(F.count(F.lit(1)).alias("active"))
+    cohorts = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("id")))
+    returns = cohorts.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset")).agg(
+        F.count(F.lit(1)).alias("active")
+    )
+    # Cohort-by-offset counts: at most (days x days) rows, so one window over all is small.
+    last = F.max(F.date_add("cohort_day", F.col("day_offset"))).over(Window.partitionBy())
+    per_cohort = returns.withColumn("_last", last).groupBy("cohort_day").agg(
+        F.first("_last").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("day_offset", "active"))).alias("_m"),
     )
-    grid = sizes.select(
-        "cohort_day", "cohort_size", F.explode(F.sequence(F.lit(0), F.datediff(last_day, "cohort_day"))).alias("day_offset")
+    grid = per_cohort.select(
+        "cohort_day", "_m", F.explode(F.sequence(F.lit(0), F.datediff("_last", "cohort_day"))).alias("day_offset")
     )
-    return grid.join(returns, ["cohort_day", "day_offset"], "left").select(
+    return grid.select(
         "cohort_day", F.col("day_offset").cast("int").alias("day_offset"),
-        F.coalesce("active", F.lit(0)).cast("bigint").alias("active"), "cohort_size",
+        F.coalesce(F.element_at("_m", F.col("day_offset")), F.lit(0)).cast("bigint").alias("active"),
+        F.element_at("_m", F.lit(0)).cast("bigint").alias("cohort_size"),
     )

@@ -41,12 +41,16 @@ def approx_percentiles(df: DataFrame, key: str, value: str, quantiles: tuple[flo
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their counts and share.
 
-    Counts are combined map-side, so the shuffle carries one row per key per
-    partition; the total is a scalar subquery over the same aggregated stage."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("page_views"))
-    total = counts.agg(F.sum("page_views")).scalar()
-    return counts.select(key, "page_views", (F.col("page_views") / total).alias("share")).filter(
-        F.col("share") >= F.lit(min_share)
+    One ``ROLLUP`` pass gives every key's count and the grand total, with
+    map-side combining, so the shuffle carries one row per key per
+    partition.  The total is then spread over the (small) per-key result."""
+    rolled = df.rollup(key).agg(F.count(F.lit(1)).alias("page_views"), F.grouping_id().alias("_g"))
+    total = F.max(F.when(F.col("_g") == 1, F.col("page_views"))).over(Window.partitionBy())
+    return (
+        rolled.withColumn("_total", total)
+        .filter(F.col("_g") == 0)
+        .select(key, "page_views", (F.col("page_views") / F.col("_total")).alias("share"))
+        .filter(F.col("share") >= F.lit(min_share))
     )
 
 

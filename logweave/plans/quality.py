@@ -127,16 +127,11 @@ def geolocate_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def geolocate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid event with the location of the IP range containing its address.
 
-    Distinct addresses are located once, then joined back to the events.  The
-    join-back is left to adaptive execution: once the distinct-address stage
-    has run, its measured size decides between a broadcast and a shuffle join
-    (whose skew handling splits an address holding many events)."""
+    The events meet the /16-blocked range table directly: broadcast when its
+    row count is bounded (no shuffle of events at all), otherwise an
+    equi-join on the block whose skew adaptive execution splits."""
     ev = events(spark, data_dir).select("line_id", "ip")
-    located = geo.locate(ev.select("ip").distinct(), tables.ip_ranges(spark, data_dir))
-    located = located.withColumnRenamed("ip", "_ip")
-    return ev.join(located, ev["ip"].eqNullSafe(located["_ip"]), "left").select(
-        "line_id", "ip", "range_id", "lat", "lng", "country_code", "city"
-    )
+    return geo.locate(ev, tables.ip_ranges(spark, data_dir))
 
 
 def traffic_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
