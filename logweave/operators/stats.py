@@ -55,44 +55,54 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
 
 
 def pagerank(edges: DataFrame, src: str = "from_page", dst: str = "to_page", weight: str = "transitions",
-             damping: float = 0.85, tol: float = 1e-10, check_every: int = 10, max_iter: int = 10000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, check_every: int = 20, max_iter: int = 100000) -> DataFrame:
     """Weighted PageRank to convergence: ``node, rank``.
 
     Solves ``r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/out(a) + sum_{dangling a} r(a)/N)``.
     The teleport and dangling terms add the same amount to every node, so
     ``r`` is proportional to ``x = 1 + d P^T x`` (``P`` the row-normalised edge
-    weights) and equals ``x / sum(x)``.  ``x`` is found by power iteration:
-    each step is one join of the current values with the edges and one
-    aggregation per target, with no scalar side computations.  Steps run
+    weights) and equals ``x / sum(x)``.  The constant term is carried by a
+    virtual source node whose value stays 1 and which links to every node
+    (itself included), so each power-iteration step is a single join of the
+    current values with the edges and one aggregation per target.  Steps run
     ``check_every`` at a time in one plan; then the lineage is cut with a
     reliable checkpoint and the largest change of the normalised ranks over
     the last step is tested against ``tol``.
     """
-    e = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"), F.col(weight).cast("double").alias("_w"))
+    source = "_source"
+    e = edges.select(F.col(src).cast("string").alias("_a"), F.col(dst).cast("string").alias("_b"),
+                     F.col(weight).cast("double").alias("_w"))
     out = e.groupBy("_a").agg(F.sum("_w").alias("_out"))
-    norm = cut_lineage(e.join(out, "_a").select("_a", "_b", (F.lit(damping) * F.col("_w") / F.col("_out")).alias("_p")))
-    nodes = cut_lineage(e.select(F.col("_a").alias("node")).union(e.select(F.col("_b").alias("node"))).distinct())
-    x = nodes.select("node", F.lit(1.0).alias("_x"))
+    graph = e.join(out, "_a").select(
+        F.lit(False).alias("_from_source"), "_a", "_b", (F.lit(damping) * F.col("_w") / F.col("_out")).alias("_p")
+    )
+    nodes = e.select(F.col("_a").alias("_b")).union(e.select("_b")).distinct()
+    constant = nodes.select(F.lit(True).alias("_from_source"), F.lit(None).cast("string").alias("_a"), "_b",
+                            F.lit(1.0).alias("_p"))
+    # The source keeps its value: one self-edge of weight 1 (the source is the null node).
+    to_source = edges.sparkSession.range(1).select(
+        F.lit(True).alias("_from_source"), F.lit(None).cast("string").alias("_a"),
+        F.lit(None).cast("string").alias("_b"), F.lit(1.0).alias("_p"))
+    matrix = cut_lineage(graph.unionByName(constant).unionByName(to_source))
+    x = cut_lineage(matrix.select(F.col("_b").alias("node")).distinct().select("node", F.lit(1.0).alias("_x")))
 
     def step(cur: DataFrame) -> DataFrame:
-        flow = cur.join(norm, cur["node"] == norm["_a"]).groupBy("_b").agg(F.sum(F.col("_x") * F.col("_p")).alias("_in"))
-        return nodes.join(flow, nodes["node"] == flow["_b"], "left").select(
-            "node", (F.lit(1.0) + F.coalesce("_in", F.lit(0.0))).alias("_x")
-        )
+        joined = matrix.join(cur, matrix["_a"].eqNullSafe(cur["node"]))
+        return joined.groupBy(F.col("_b").alias("node")).agg(F.sum(F.col("_x") * F.col("_p")).alias("_x"))
 
     it = 0
     while it < max_iter:
         for _ in range(check_every - 1):
             x = step(x)
         prev = x.withColumnRenamed("_x", "_prev")
-        both = cut_lineage(step(x).join(prev, "node"))
+        both = cut_lineage(step(x).join(prev, "node", "left"))
         it += check_every
-        totals = both.agg(F.sum("_x"), F.sum("_prev")).first()
-        if not totals or totals[0] is None:
-            return nodes.select("node", F.lit(0.0).alias("rank"))
-        delta = both.agg(F.max(F.abs(F.col("_x") / totals[0] - F.col("_prev") / totals[1]))).first()[0]
+        pages = both.filter(F.col("node").isNotNull())
+        totals = pages.agg(F.sum("_x"), F.sum("_prev")).first()
+        delta = pages.agg(F.max(F.abs(F.col("_x") / totals[0] - F.col("_prev") / totals[1]))).first()[0]
         x = both.select("node", "_x")
-        if delta < tol:
-            return both.select("node", (F.col("_x") / F.lit(totals[0])).alias("rank"))
-    total = x.agg(F.sum("_x")).first()[0]
-    return x.select("node", (F.col("_x") / F.lit(total)).alias("rank"))
+        if delta is not None and delta < tol:
+            break
+    pages = x.filter(F.col("node").isNotNull())
+    total = pages.agg(F.sum("_x")).first()[0]
+    return pages.select("node", (F.col("_x") / F.lit(total)).alias("rank"))
