@@ -104,6 +104,17 @@ def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.label_lines(tables.log_lines(spark, data_dir))
 
 
+def run_validate_log_lines(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Label every line and write the invalid ones (``line_id, file_name, line_no, line,
+    reason``) to a quarantine table, replacing an earlier run's.  Returns the labels."""
+    prepare(spark)
+    labelled = parse.with_reason(lines)
+    labelled.filter(F.col("reason").isNotNull()).select(
+        "line_id", "file_name", "line_no", "line", "reason"
+    ).write.mode("overwrite").parquet(quarantine_path)
+    return labelled.select("line_id", "file_name", "line_no", "reason")
+
+
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event table of every line; any invalid line fails the job."""
     prepare(spark)
@@ -141,9 +152,11 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table with repeated writes of the same line text removed (first copy kept).
 
     Lines are reduced to (text, smallest line_id) by a partial aggregation
-    before anything is parsed, so each distinct text is parsed once."""
+    before anything is parsed, so each distinct text is parsed once.  The
+    grouping shuffle already spreads the parse over the cluster, so the scan
+    is not spread first."""
     prepare(spark)
-    lines = tables.log_lines(spark, data_dir)
+    lines = tables.log_lines(spark, data_dir, spread_rows=False)
     firsts = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
     return parse.valid_events(firsts).select(*EVENT_COLUMNS)
 
@@ -156,6 +169,13 @@ def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_lines(strict_events(tables.log_lines(spark, data_dir)))
 
 
+def run_write_event_log(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Append every parsed event, as a landed-form JSON line, to text files in ``folder``."""
+    from logweave.operators.eventlog import append_event_log
+
+    append_event_log(write_event_log(spark, data_dir), folder)
+
+
 # ----------------------------------------------------------------- reports
 
 

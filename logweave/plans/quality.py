@@ -50,7 +50,7 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line texts occurring in two or more rows: copies, first line_id, distinct files."""
-    lines = tables.log_lines(spark, data_dir)
+    lines = tables.log_lines(spark, data_dir, spread_rows=False)
     return (
         lines.groupBy("line")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"),

@@ -34,9 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_id, file_name, line_no, line``: one row per line of a landed log file."""
-    return spread(read_table(spark, folder, "log_lines"))
+def log_lines(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
+    """``line_id, file_name, line_no, line``: one row per line of a landed log file.
+
+    With ``spread_rows=False`` the scan is returned as is, for callers that
+    filter it first and spread only what they keep."""
+    df = read_table(spark, folder, "log_lines")
+    return spread(df) if spread_rows else df
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -281,3 +281,18 @@ def test_range_check_finds_problems(spark):
     got = sorted(tuple(r) for r in quality.geo.range_problems(df).collect())
     assert got == [(1, "overlap", 2), (2, "overlap", 1), (3, "inverted", None), (4, "bounds", None),
                    (6, "overlap", 7), (7, "overlap", 6)]
+
+
+def test_quarantine_and_event_log_writers(spark, scratch_dir, data_root):
+    prepare(spark)
+    # The second line is a made-up record with a key missing.
+    texts = [dumps(record()), dumps({k: v for k, v in record().items() if k != "ip"})]
+    qpath = os.path.join(scratch_dir, "quarantine")
+    labels = batch.run_validate_log_lines(spark, lines_df(spark, texts), qpath)
+    assert [r.reason for r in labels.orderBy("line_id").collect()] == [None, "keys"]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(qpath).collect()] == [(2, "keys")]
+    folder = os.path.join(scratch_dir, "eventlog")
+    batch.run_write_event_log(spark, f"{data_root}/sf0.001", folder)
+    batch.run_write_event_log(spark, f"{data_root}/sf0.001", folder)
+    n = tables.log_lines(spark, f"{data_root}/sf0.001").count()
+    assert spark.read.text(folder).count() == 2 * n
