@@ -144,3 +144,19 @@ def traffic_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.groupBy("country_code", "city").agg(
         F.sum("_n").cast("bigint").alias("page_views"), F.countDistinct("id").alias("visitors")
     )
+
+
+def file_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per noticed file: its host, time-slice start, first arrival, number of notices, and
+    the whole seconds from slice start to first arrival (null when the name has no slice).
+
+    Shows which edge servers upload late, which decides how long reports of
+    a minute stay open to late files."""
+    notices = tables.landing_files(spark, data_dir)
+    per = notices.groupBy("file_name").agg(
+        F.min("host").alias("host"), F.min("arrived_at").alias("first_arrival"), F.count(F.lit(1)).alias("notices")
+    )
+    start = slice_start_of("file_name")
+    delay = F.unix_seconds("first_arrival") - F.unix_seconds(start)
+    return per.select("file_name", "host", start.alias("slice_start"), "first_arrival", "notices",
+                      delay.alias("delay_seconds"))

@@ -380,3 +380,15 @@ FROM _rec WHERE file_name IN (SELECT file_name FROM landing_files) GROUP BY id""
 
 NOTICED_EVENT_TABLE_SQL = _EVENTS + f"""
 SELECT line_id, {_FIELDS}, event_time FROM ev WHERE file_name IN (SELECT file_name FROM landing_files)"""
+
+FILE_ARRIVAL_DELAYS_SQL = """
+WITH per AS (
+  SELECT file_name, min(host) AS host, min(arrived_at) AS first_arrival, count(*)::BIGINT AS notices
+  FROM landing_files GROUP BY file_name),
+s AS (
+  SELECT *, CASE WHEN regexp_matches(file_name, 'access-[0-9]{8}T[0-9]{4}')
+    THEN strptime(regexp_extract(file_name, 'access-([0-9]{8}T[0-9]{4})', 1) || '+0000', '%Y%m%dT%H%M%z') END AS slice
+  FROM per)
+SELECT file_name, host, make_timestamp(epoch_us(slice)) AS slice_start, first_arrival, notices,
+       (epoch_us(first_arrival) // 1000000 - epoch_us(slice) // 1000000)::BIGINT AS delay_seconds
+FROM s"""
