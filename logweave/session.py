@@ -32,10 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     picks a machine-local folder on its own: if the session names none, this
     raises and the caller must configure one.
     """
-    jsc = spark.sparkContext._jsc
-    opt = jsc.sc().getCheckpointDir()
-    if opt.isDefined():
-        return str(opt.get())
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)

@@ -64,14 +64,12 @@ def ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def read_landed_text(spark: SparkSession, folder: str, pattern: str = "*.out") -> DataFrame:
     """Every line of every file matching ``pattern`` in ``folder`` (not recursive), as
     ``file_name, line``.  Blank lines are kept, so that they fail validation.
+    A folder with no matching file is an error, not an empty input.
 
     Text splits are read in parallel; line numbers are not recoverable from a
     split file without a shuffle, so jobs that need them read ``log_lines``.
     """
     return (
-        spark.read.format("text")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "false")
-        .load(folder)
+        spark.read.text(f"{folder.rstrip('/')}/{pattern}")
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     )

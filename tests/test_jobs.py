@@ -296,3 +296,11 @@ def test_quarantine_and_event_log_writers(spark, scratch_dir, data_root):
     batch.run_write_event_log(spark, f"{data_root}/sf0.001", folder)
     n = tables.log_lines(spark, f"{data_root}/sf0.001").count()
     assert spark.read.text(folder).count() == 2 * n
+
+
+def test_landed_reader_needs_matching_files_and_keeps_empty_ones(spark, scratch_dir):
+    folder = _landed(scratch_dir, [dumps(r) for r in golden_records()])
+    open(os.path.join(folder, "access-20241210T0900-empty.out"), "w").close()
+    assert tables.read_landed_text(spark, folder).count() == 10
+    with pytest.raises(Exception):
+        tables.read_landed_text(spark, folder, "*.missing").count()
