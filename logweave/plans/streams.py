@@ -49,7 +49,7 @@ def stream_ingest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_traffic_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     ck, out = _dirs(spark, "minute_counts")
     msg.minute_counts(_messages(spark, data_dir), ck, out)
-    return spark.read.parquet(out).select(
+    return msg.read_latest(spark, out, ["_ws"]).select(
         utc_label("_ws").alias("window_start"), utc_label(F.col("_ws") + F.lit(60)).alias("window_end"), "page_views"
     )
 
@@ -57,7 +57,7 @@ def stream_traffic_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_traffic_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     ck, out = _dirs(spark, "visitor_totals")
     msg.visitor_totals(_messages(spark, data_dir), ck, out)
-    return spark.read.parquet(out)
+    return msg.read_latest(spark, out, ["id"]).select("id", "page_views", "total_bytes", "max_bytes", "min_bytes")
 
 
 def stream_minute_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,6 +114,16 @@ def batch_keyed_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Read a table written in update mode by :func:`batch_keyed_writer`: for each key,
+    the row of the latest batch that changed it (the current aggregate)."""
+    from pyspark.sql import Window
+
+    rows = spark.read.parquet(path)
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank", "batch_id")
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`batch_keyed_writer` (empty frame when nothing was written)."""
     try:
@@ -151,20 +161,25 @@ def minute_counts(messages: DataFrame, checkpoint: str, out: str) -> None:
     """Page views per event-time minute of distinct valid messages, kept current in ``out``.
 
     No watermark on event time: late messages still count in the minute they
-    name.  The state holds one counter per minute."""
+    name.  The state holds one counter per minute.  Update mode: each
+    micro-batch writes only the minutes it changed (read with :func:`read_latest`)."""
     ev = valid_events(messages)
     counts = ev.groupBy(minute_seconds("event_time").alias("_ws")).agg(F.count(F.lit(1)).alias("page_views"))
-    run_stream(counts, checkpoint, "complete", write_batch=overwrite_writer(out))
+    run_stream(counts, checkpoint, "update", write_batch=batch_keyed_writer(out))
 
 
 def visitor_totals(messages: DataFrame, checkpoint: str, out: str) -> None:
-    """Per payload id: page views and response-size statistics of distinct valid messages."""
+    """Per payload id: page views and response-size statistics of distinct valid messages.
+
+    Update mode: each micro-batch writes only the visitors it changed, so the
+    cost of a batch follows its messages, not the number of visitors ever
+    seen (read with :func:`read_latest`)."""
     ev = valid_events(messages)
     totals = ev.groupBy("id").agg(
         F.count(F.lit(1)).alias("page_views"), F.sum("file_size_bytes").alias("total_bytes"),
         F.max("file_size_bytes").alias("max_bytes"), F.min("file_size_bytes").alias("min_bytes"),
     )
-    run_stream(totals, checkpoint, "complete", write_batch=overwrite_writer(out))
+    run_stream(totals, checkpoint, "update", write_batch=batch_keyed_writer(out))
 
 
 def watermarked_minute_counts(messages: DataFrame, checkpoint: str, out: str, delay: str = "10 minutes") -> None:

@@ -184,7 +184,9 @@ def test_stream_restart_gives_same_result(spark, data_root, scratch_dir):
     shutil.copy(glob.glob(os.path.join(scratch_dir, "p2", "*.parquet"))[0], os.path.join(src, "b.parquet"))
     msg.visitor_totals(msg.message_stream(spark, src), ck, out)
     once = streams.stream_traffic_by_visitor(spark, f"{data_root}/sf0.001")
-    ok, diff = rows_equal(spark_rows(spark.read.parquet(out)), spark_rows(once))
+    latest = msg.read_latest(spark, out, ["id"]).select("id", "page_views", "total_bytes", "max_bytes", "min_bytes")
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
+    ok, diff = rows_equal(spark_rows(latest), spark_rows(once))
     assert ok, diff
 
 
