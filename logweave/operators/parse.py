@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.records import PARSED, field_exprs, parse_record_expr, reason_expr
-from logweave.schema import RECORD_KEYS
 
 
 def with_parsed(df: DataFrame, text: str = "line") -> DataFrame:
@@ -49,12 +48,6 @@ def label_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     return with_reason(lines, text).select("line_id", "file_name", "line_no", "reason")
 
 
-def parse_lines(lines: DataFrame, text: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Strict parse: the typed event of every line; any invalid line fails the job."""
-    checked = fail_on_invalid(with_reason(lines, text), F.col(keep[0]) if keep else F.col(text))
-    return typed_fields(checked, keep)
-
-
 def split_valid(lines: DataFrame, text: str = "line", keep: Sequence[str] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
     """Lenient parse: ``(events, rejects)``.
 
@@ -70,8 +63,3 @@ def split_valid(lines: DataFrame, text: str = "line", keep: Sequence[str] = ("li
 def valid_events(lines: DataFrame, text: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Typed events of the valid lines only; invalid lines are skipped."""
     return split_valid(lines, text, keep)[0]
-
-
-def record_fields() -> list[str]:
-    """Names of the 12 record fields in event-table order."""
-    return list(RECORD_KEYS)

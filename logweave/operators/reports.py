@@ -95,10 +95,6 @@ def distinct_visitors_by_minute(events: DataFrame) -> DataFrame:
     ).select(utc_label("_ws").alias("window_start"), "visitors", "page_views")
 
 
-def first_seen_by_visitor(events: DataFrame) -> DataFrame:
-    return events.groupBy("id").agg(F.min("event_time").alias("first_seen"))
-
-
 def daily_active_visitors(events: DataFrame) -> DataFrame:
     """Visitors, page views and first-time visitors per UTC day.
 

@@ -19,7 +19,7 @@ from logweave.schema import EVENT_SCHEMA
 from logweave.session import prepare, work_path
 from logweave.sources import tables
 from logweave.streaming import messages as msg
-from logweave.streaming.generate import event_stream
+from logweave.streaming.generate import event_stream, write_event_stream
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +143,7 @@ def generate_event_stream(spark: SparkSession, data_dir: str, num_events: int =
     ck, out = _dirs(spark, "event_stream")
     stream = event_stream(spark, tables.visitor_pool(spark, data_dir), num_events=num_events, seed=seed,
                           base_time=base_time, max_lag_seconds=max_lag_seconds, rows_per_batch=num_events)
-    q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(
-        availableNow=True).start()
-    q.awaitTermination()
+    write_event_stream(stream, ck, out, available_now=True)
     return spark.read.parquet(out).select("event_no", "msg_key", "line")
 
 

@@ -43,6 +43,12 @@ def event_stream(spark: SparkSession, pool: DataFrame, rows_per_second: int = 10
     return events_for_numbers(numbers, indexed, size, seed, base_time, max_lag_seconds)
 
 
-def write_event_stream(stream: DataFrame, checkpoint: str, out: str, fmt: str = "parquet"):
-    """Start writing the stream to files in ``out`` (exactly once per event number via the checkpoint)."""
-    return stream.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint).start()
+def write_event_stream(stream: DataFrame, checkpoint: str, out: str, fmt: str = "parquet", available_now: bool = False):
+    """Write the stream to files in ``out``; the checkpoint makes each event number land
+    exactly once, also across restarts.  With ``available_now`` the query handles
+    what its source offers now and stops; otherwise it runs until stopped."""
+    w = stream.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
+    q = w.trigger(availableNow=True).start() if available_now else w.start()
+    if available_now:
+        q.awaitTermination()
+    return q

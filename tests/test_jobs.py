@@ -53,7 +53,7 @@ def test_minute_job_appends_and_conforms(spark, scratch_dir):
     table = os.path.join(scratch_dir, "table")
     batch.run_traffic_by_minute(spark, folder, table, schema_file)
     batch.run_traffic_by_minute(spark, folder, table, schema_file)
-    rows = spark.read.parquet(table)
+    rows = sinks.read_target(spark, table)
     assert rows.columns == ["window_start", "page_views", "loaded_by"]
     assert rows.count() == 6 and rows.agg(F.sum("page_views")).first()[0] == 20
 
@@ -306,3 +306,16 @@ def test_landed_reader_needs_matching_files_and_keeps_empty_ones(spark, scratch_
     assert tables.read_landed_text(spark, folder).count() == 10
     with pytest.raises(Exception):
         tables.read_landed_text(spark, folder, "*.missing").count()
+
+
+def test_event_stream_resumes_at_next_event_number(spark, data_root, scratch_dir):
+    from logweave.streaming.generate import event_stream, write_event_stream
+
+    prepare(spark)
+    pool = tables.visitor_pool(spark, f"{data_root}/sf0.001")
+    ck, out = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "out")
+    for _ in range(2):
+        stream = event_stream(spark, pool, num_events=1000, seed=9, rows_per_batch=120)
+        write_event_stream(stream, ck, out, available_now=True)
+    numbers = sorted(r.event_no for r in spark.read.parquet(out).select("event_no").collect())
+    assert numbers == list(range(1, len(numbers) + 1)) and len(numbers) >= 240
