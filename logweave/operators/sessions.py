@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from logweave.functions.timefmt import window_start_seconds
 
 DEFAULT_GAP_SECONDS = 1800
-DEFAULT_CHUNK_SECONDS = 600
+# Events are ordered within (visitor, chunk) partitions.  For sparse visitors the piece
+# table has about one row per event whatever the chunk; for a hot visitor a short chunk
+# keeps each partition small.
+DEFAULT_CHUNK_SECONDS = 60
 
 
 def _keyed(events: DataFrame, tie: str, chunk_seconds: int) -> DataFrame:
