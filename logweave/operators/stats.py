@@ -69,40 +69,46 @@ def pagerank(edges: DataFrame, src: str = "from_page", dst: str = "to_page", wei
     reliable checkpoint and the largest change of the normalised ranks over
     the last step is tested against ``tol``.
     """
-    source = "_source"
+    # Node keys are (kind, name): kind 0 is the virtual source, kind 1 a page, so a
+    # page whose name is null stays distinct from the source.
     e = edges.select(F.col(src).cast("string").alias("_a"), F.col(dst).cast("string").alias("_b"),
                      F.col(weight).cast("double").alias("_w"))
-    out = e.groupBy("_a").agg(F.sum("_w").alias("_out"))
-    graph = e.join(out, "_a").select(
-        F.lit(False).alias("_from_source"), "_a", "_b", (F.lit(damping) * F.col("_w") / F.col("_out")).alias("_p")
+    out = e.groupBy(F.col("_a").alias("_src")).agg(F.sum("_w").alias("_out"))
+    page = F.lit(1)
+    graph = e.join(out, e["_a"].eqNullSafe(out["_src"])).select(
+        page.alias("_ak"), "_a", page.alias("_bk"), "_b", (F.lit(damping) * F.col("_w") / F.col("_out")).alias("_p")
     )
     nodes = e.select(F.col("_a").alias("_b")).union(e.select("_b")).distinct()
-    constant = nodes.select(F.lit(True).alias("_from_source"), F.lit(None).cast("string").alias("_a"), "_b",
+    constant = nodes.select(F.lit(0).alias("_ak"), F.lit(None).cast("string").alias("_a"), page.alias("_bk"), "_b",
                             F.lit(1.0).alias("_p"))
-    # The source keeps its value: one self-edge of weight 1 (the source is the null node).
+    # The source keeps its value: one self-edge of weight 1.
     to_source = edges.sparkSession.range(1).select(
-        F.lit(True).alias("_from_source"), F.lit(None).cast("string").alias("_a"),
+        F.lit(0).alias("_ak"), F.lit(None).cast("string").alias("_a"), F.lit(0).alias("_bk"),
         F.lit(None).cast("string").alias("_b"), F.lit(1.0).alias("_p"))
     matrix = cut_lineage(graph.unionByName(constant).unionByName(to_source))
-    x = cut_lineage(matrix.select(F.col("_b").alias("node")).distinct().select("node", F.lit(1.0).alias("_x")))
+    x = cut_lineage(matrix.select(F.col("_bk").alias("kind"), F.col("_b").alias("node")).distinct()
+                    .select("kind", "node", F.lit(1.0).alias("_x")))
 
     def step(cur: DataFrame) -> DataFrame:
-        joined = matrix.join(cur, matrix["_a"].eqNullSafe(cur["node"]))
-        return joined.groupBy(F.col("_b").alias("node")).agg(F.sum(F.col("_x") * F.col("_p")).alias("_x"))
+        joined = matrix.join(cur, (matrix["_ak"] == cur["kind"]) & matrix["_a"].eqNullSafe(cur["node"]))
+        return joined.groupBy(F.col("_bk").alias("kind"), F.col("_b").alias("node")).agg(
+            F.sum(F.col("_x") * F.col("_p")).alias("_x"))
 
     it = 0
     while it < max_iter:
         for _ in range(check_every - 1):
             x = step(x)
         prev = x.withColumnRenamed("_x", "_prev")
-        both = cut_lineage(step(x).join(prev, "node", "left"))
+        nxt = step(x)
+        both = cut_lineage(nxt.join(prev, (nxt["kind"] == prev["kind"]) & nxt["node"].eqNullSafe(prev["node"]), "left")
+                           .select(nxt["kind"], nxt["node"], "_x", "_prev"))
         it += check_every
-        pages = both.filter(F.col("node").isNotNull())
+        pages = both.filter(F.col("kind") == 1)
         totals = pages.agg(F.sum("_x"), F.sum("_prev")).first()
         delta = pages.agg(F.max(F.abs(F.col("_x") / totals[0] - F.col("_prev") / totals[1]))).first()[0]
-        x = both.select("node", "_x")
+        x = both.select("kind", "node", "_x")
         if delta is not None and delta < tol:
             break
-    pages = x.filter(F.col("node").isNotNull())
+    pages = x.filter(F.col("kind") == 1)
     total = pages.agg(F.sum("_x")).first()[0]
     return pages.select("node", (F.col("_x") / F.lit(total)).alias("rank"))

@@ -8,6 +8,7 @@ partitions, AQE, memory) is left to whoever owns the session.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Streaming state, lineage cuts and materialised intermediate tables go
-    below it, so that a lost executor never loses them.  The library never
-    picks a machine-local folder on its own: if the session names none, this
-    raises and the caller must configure one.
+    below it, so that a lost executor never loses them.  When the session
+    names none and Spark runs in local mode (one machine, so a local folder
+    is as shared as it gets), a fresh temporary folder is used; on a cluster
+    this raises instead, because a machine-local folder would lose state
+    with its executor.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -38,7 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir
+        return spark.sparkContext.getCheckpointDir() or conf_dir
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )

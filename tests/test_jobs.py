@@ -204,11 +204,12 @@ def test_stream_sessions_match_batch_sessions_on_messages(spark, data_root):
 
 
 def test_pagerank_matches_dense_power_iteration(spark):
-    # A small made-up page graph with a self-loop and a dangling page.
-    edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 5), ("c", "c", 1), ("b", "d", 1)]
+    # A small made-up page graph with a self-loop, a dangling page and a page with no name.
+    edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 5), ("c", "c", 1), ("b", "d", 1), (None, "a", 2),
+             ("c", None, 1)]
     df = spark.createDataFrame(edges, "from_page string, to_page string, transitions bigint")
     got = {r.node: r.rank for r in stats.pagerank(df).collect()}
-    names = sorted({e[0] for e in edges} | {e[1] for e in edges})
+    names = sorted({e[0] for e in edges} | {e[1] for e in edges}, key=lambda p: (p is not None, p or ""))
     n = len(names)
     idx = {p: i for i, p in enumerate(names)}
     w = np.zeros((n, n))
