@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.timefmt import window_start_seconds
+from logweave.functions.timefmt import utc_date, window_start_seconds
 
 DEFAULT_GAP_SECONDS = 1800
 # Events are ordered within (visitor, chunk) partitions.  For sparse visitors the piece
@@ -141,8 +141,6 @@ def page_transitions(events: DataFrame, tie: str = "line_id", gap_seconds: int =
 
 
 def sessions_by_day(sessions: DataFrame) -> DataFrame:
-    from logweave.functions.timefmt import utc_date
-
     length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000.0)
     return sessions.groupBy(utc_date("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timefmt import utc_label
@@ -111,8 +111,6 @@ def _indexed_pool(pool: DataFrame) -> DataFrame:
     ordered = pool.select("visitor_no", *cols).repartitionByRange("visitor_no").sortWithinPartitions("visitor_no")
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     starts = tagged.groupBy("_part").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
     offsets = starts.select(
         "_part", "_first",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),

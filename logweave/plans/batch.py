@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import parse, reports, sessions
+from logweave.operators.eventlog import append_event_log, event_lines
 from logweave.schema import EVENT_COLUMNS, MINUTE_REPORT_SCHEMA
 from logweave.session import prepare
 from logweave.sources import sinks, tables
@@ -163,16 +164,12 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed event serialised back to one landed-form JSON line."""
-    from logweave.operators.eventlog import event_lines
-
     prepare(spark)
     return event_lines(strict_events(tables.log_lines(spark, data_dir)))
 
 
 def run_write_event_log(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Append every parsed event, as a landed-form JSON line, to text files in ``folder``."""
-    from logweave.operators.eventlog import append_event_log
-
     append_event_log(write_event_log(spark, data_dir), folder)
 
 

@@ -8,12 +8,11 @@ returns the job's output table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions.timefmt import minute_seconds, seconds_to_timestamp, utc_label
-
 from logweave.plans.batch import events as log_events
 from logweave.schema import EVENT_SCHEMA
 from logweave.session import prepare, work_path
@@ -91,8 +90,6 @@ def approx_publish_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     ck, out = _dirs(spark, "visitor_sessions")
     msg.visitor_sessions(_messages(spark, data_dir), ck, out)
-    from pyspark.sql import Window
-
     w = Window.partitionBy("id").orderBy("session_start")
     return spark.read.parquet(out).select(
         "id", F.row_number().over(w).alias("session_no"), "session_start", "session_end", "page_views", "pages"

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timefmt import minute_seconds, utc_date, utc_label, window_start_seconds
@@ -117,8 +117,6 @@ def batch_keyed_writer(path: str) -> Callable[[DataFrame, int], None]:
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Read a table written in update mode by :func:`batch_keyed_writer`: for each key,
     the row of the latest batch that changed it (the current aggregate)."""
-    from pyspark.sql import Window
-
     rows = spark.read.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank", "batch_id")
