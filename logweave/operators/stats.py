@@ -54,20 +54,36 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     )
 
 
+def _square(matrix: DataFrame) -> DataFrame:
+    """``M^2`` of a sparse matrix ``(_ak, _a) -> (_bk, _b)`` with weights ``_p``."""
+    m1 = matrix.alias("m1")
+    m2 = matrix.alias("m2")
+    joined = m1.join(m2, (F.col("m1._bk") == F.col("m2._ak")) & F.col("m1._b").eqNullSafe(F.col("m2._a")))
+    return joined.groupBy(
+        F.col("m1._ak").alias("_ak"), F.col("m1._a").alias("_a"), F.col("m2._bk").alias("_bk"), F.col("m2._b").alias("_b")
+    ).agg(F.sum(F.col("m1._p") * F.col("m2._p")).alias("_p"))
+
+
 def pagerank(edges: DataFrame, src: str = "from_page", dst: str = "to_page", weight: str = "transitions",
-             damping: float = 0.85, tol: float = 1e-10, check_every: int = 20, max_iter: int = 100000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_squarings: int = 4, growth_limit: float = 4.0,
+             max_iter: int = 100000) -> DataFrame:
     """Weighted PageRank to convergence: ``node, rank``.
 
     Solves ``r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/out(a) + sum_{dangling a} r(a)/N)``.
     The teleport and dangling terms add the same amount to every node, so
     ``r`` is proportional to ``x = 1 + d P^T x`` (``P`` the row-normalised edge
     weights) and equals ``x / sum(x)``.  The constant term is carried by a
-    virtual source node whose value stays 1 and which links to every node
-    (itself included), so each power-iteration step is a single join of the
-    current values with the edges and one aggregation per target.  Steps run
-    ``check_every`` at a time in one plan; then the lineage is cut with a
-    reliable checkpoint and the largest change of the normalised ranks over
-    the last step is tested against ``tol``.
+    virtual source node whose value stays 1 and which links to every node, so
+    one power-iteration step is ``x <- x M`` for a single sparse matrix ``M``:
+    one join of the values with the matrix and one aggregation per target.
+
+    ``M`` is squared up to ``max_squarings`` times (a sparse self-join) while
+    its number of entries grows by at most ``growth_limit`` per squaring, so
+    one step with ``M^(2^j)`` advances ``2^j`` plain steps; a sparse graph whose
+    square would fill in keeps the plain matrix.  Each round runs two steps
+    in one plan, cuts the lineage with a reliable checkpoint, and stops when
+    the largest change of the normalised ranks over the last step (``2^j``
+    plain steps, so stricter than one) is below ``tol``.
     """
     # Node keys are (kind, name): kind 0 is the virtual source, kind 1 a page, so a
     # page whose name is null stays distinct from the source.
@@ -89,20 +105,24 @@ def pagerank(edges: DataFrame, src: str = "from_page", dst: str = "to_page", wei
     x = cut_lineage(matrix.select(F.col("_bk").alias("kind"), F.col("_b").alias("node")).distinct()
                     .select("kind", "node", F.lit(1.0).alias("_x")))
 
+    entries = matrix.count()
+    for _ in range(int(max_squarings)):
+        squared = cut_lineage(_square(matrix))
+        squared_entries = squared.count()
+        if squared_entries > growth_limit * entries:
+            break
+        matrix, entries = squared, squared_entries
+
     def step(cur: DataFrame) -> DataFrame:
         joined = matrix.join(cur, (matrix["_ak"] == cur["kind"]) & matrix["_a"].eqNullSafe(cur["node"]))
         return joined.groupBy(F.col("_bk").alias("kind"), F.col("_b").alias("node")).agg(
             F.sum(F.col("_x") * F.col("_p")).alias("_x"))
 
-    it = 0
-    while it < max_iter:
-        for _ in range(check_every - 1):
-            x = step(x)
-        prev = x.withColumnRenamed("_x", "_prev")
-        nxt = step(x)
+    for _ in range(int(max_iter)):
+        prev = step(x).withColumnRenamed("_x", "_prev")
+        nxt = step(prev.withColumnRenamed("_prev", "_x"))
         both = cut_lineage(nxt.join(prev, (nxt["kind"] == prev["kind"]) & nxt["node"].eqNullSafe(prev["node"]), "left")
                            .select(nxt["kind"], nxt["node"], "_x", "_prev"))
-        it += check_every
         pages = both.filter(F.col("kind") == 1)
         totals = pages.agg(F.sum("_x"), F.sum("_prev")).first()
         delta = pages.agg(F.max(F.abs(F.col("_x") / totals[0] - F.col("_prev") / totals[1]))).first()[0]
