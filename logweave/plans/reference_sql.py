@@ -289,7 +289,8 @@ FILE_QUALITY_REPORT_SQL = _ALL_LINES + """, per AS (
          make_timestamp(min(_us) FILTER (WHERE reason IS NULL)) AS first_event,
          make_timestamp(max(_us) FILTER (WHERE reason IS NULL)) AS last_event
   FROM _rec GROUP BY file_name),
-n AS (SELECT file_name, min(arrived_at) AS arrived_at, count(*)::BIGINT AS notices FROM landing_files GROUP BY 1)
+n AS (SELECT file_name, min(arrived_at) AT TIME ZONE 'UTC' AS arrived_at, count(*)::BIGINT AS notices
+      FROM landing_files GROUP BY 1)
 SELECT coalesce(per.file_name, n.file_name) AS file_name, coalesce(lines, 0)::BIGINT AS lines,
        coalesce(invalid_lines, 0)::BIGINT AS invalid_lines, coalesce(repeated_lines, 0)::BIGINT AS repeated_lines,
        first_event, last_event, arrived_at, coalesce(notices, 0)::BIGINT AS notices
@@ -341,7 +342,7 @@ SELECT id, count(*)::BIGINT AS page_views, sum(file_size_bytes)::BIGINT AS total
        max(file_size_bytes) AS max_bytes, min(file_size_bytes) AS min_bytes FROM mv GROUP BY id"""
 
 STREAM_LATE_MESSAGES_SQL = _MESSAGES + """
-SELECT partition, "offset", id, make_timestamp(_us) AS event_time, publish_ts,
+SELECT partition, "offset", id, make_timestamp(_us) AS event_time, publish_ts AT TIME ZONE 'UTC' AS publish_ts,
        (epoch_us(publish_ts) - _us) / 1e6 AS lag_seconds
 FROM mv WHERE (epoch_us(publish_ts) - _us) / 1e6 > 300"""
 
@@ -350,7 +351,7 @@ SELECT make_timestamp((epoch_us(publish_ts) - ((epoch_us(publish_ts) % 360000000
        reason, count(*)::BIGINT AS bad_messages FROM m_rec WHERE reason IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_ARCHIVE_RAW_SQL = """
-SELECT DISTINCT ON (partition, "offset") partition, "offset", msg_key, payload, publish_ts,
+SELECT DISTINCT ON (partition, "offset") partition, "offset", msg_key, payload, publish_ts AT TIME ZONE 'UTC' AS publish_ts,
        CAST(make_timestamp(epoch_us(publish_ts) - ((epoch_us(publish_ts) % 86400000000) + 86400000000) % 86400000000) AS DATE) AS publish_date
 FROM visit_messages"""
 
@@ -389,6 +390,6 @@ s AS (
   SELECT *, CASE WHEN regexp_matches(file_name, 'access-[0-9]{8}T[0-9]{4}')
     THEN strptime(regexp_extract(file_name, 'access-([0-9]{8}T[0-9]{4})', 1) || '+0000', '%Y%m%dT%H%M%z') END AS slice
   FROM per)
-SELECT file_name, host, make_timestamp(epoch_us(slice)) AS slice_start, first_arrival, notices,
+SELECT file_name, host, make_timestamp(epoch_us(slice)) AS slice_start, first_arrival AT TIME ZONE 'UTC' AS first_arrival, notices,
        (epoch_us(first_arrival) // 1000000 - epoch_us(slice) // 1000000)::BIGINT AS delay_seconds
 FROM s"""
