@@ -320,3 +320,16 @@ def test_event_stream_resumes_at_next_event_number(spark, data_root, scratch_dir
         write_event_stream(stream, ck, out, available_now=True)
     numbers = sorted(r.event_no for r in spark.read.parquet(out).select("event_no").collect())
     assert numbers == list(range(1, len(numbers) + 1)) and len(numbers) >= 240
+
+
+def test_sessions_do_not_depend_on_chunk_size(spark, data_root):
+    from logweave.operators import reports, sessions
+
+    ev = reports.with_page(batch.events(spark, f"{data_root}/sf0.01"))
+    base_s = spark_rows(sessions.sessionize(ev))
+    base_t = spark_rows(sessions.page_transitions(ev))
+    for chunk in (1, 86400):
+        ok, diff = rows_equal(spark_rows(sessions.sessionize(ev, chunk_seconds=chunk)), base_s)
+        assert ok, (chunk, diff)
+        ok, diff = rows_equal(spark_rows(sessions.page_transitions(ev, chunk_seconds=chunk)), base_t)
+        assert ok, (chunk, diff)
