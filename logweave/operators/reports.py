@@ -323,3 +323,36 @@ def retention_by_first_day(events: DataFrame) -> DataFrame:
         F.coalesce(F.element_at("_m", F.col("day_offset")), F.lit(0)).cast("bigint").alias("active"),
         F.element_at("_m", F.lit(0)).cast("bigint").alias("cohort_size"),
     )
+
+
+def host_error_bursts(events: DataFrame, lookback: int = 60, min_points: int = 30, min_errors: int = 5,
+                      z_limit: float = 3.0) -> DataFrame:
+    """Minutes in which an edge server's server errors (5xx) rise far above its own previous hour.
+
+    Events collapse to (host, minute) counts; each host's minutes from its
+    first to its last busy one are filled with zeros; a window per host (one
+    row per minute, however many events) gives the mean and population
+    standard deviation of the previous ``lookback`` minutes.  A minute is a
+    burst when it has at least ``min_errors`` server errors, more than
+    ``mean + z_limit * sd``, and at least ``min_points`` minutes of history."""
+    status = F.col("http_response")
+    counts = events.groupBy(host_of("file_name").alias("host"), minute_seconds("event_time").alias("_ws")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(status.between(500, 599), 1)).alias("server_errors")
+    )
+    spans = counts.groupBy("host").agg(F.min("_ws").alias("_lo"), F.max("_ws").alias("_hi"))
+    minutes = spans.select("host", F.explode(F.sequence("_lo", "_hi", F.lit(60))).alias("_ws"))
+    dense = minutes.join(counts, ["host", "_ws"], "left").select(
+        "host", "_ws", F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("server_errors", F.lit(0)).alias("server_errors"),
+    )
+    w = Window.partitionBy("host").orderBy("_ws").rangeBetween(-60 * int(lookback), -60)
+    stats = dense.select(
+        "host", "_ws", "requests", "server_errors",
+        F.count(F.lit(1)).over(w).alias("_k"),
+        F.avg("server_errors").over(w).alias("mean"),
+        F.stddev_pop("server_errors").over(w).alias("sd"),
+    )
+    return stats.filter(
+        (F.col("_k") >= int(min_points)) & (F.col("server_errors") >= int(min_errors))
+        & (F.col("server_errors") > F.col("mean") + F.lit(float(z_limit)) * F.col("sd"))
+    ).select("host", utc_label("_ws").alias("window_start"), "requests", "server_errors", "mean", "sd")

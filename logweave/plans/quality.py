@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.records import coordinates_defaulted_expr
 from logweave.functions.web import slice_start_of
-from logweave.operators import geo, parse
+from logweave.operators import geo, parse, reports
 from logweave.plans.batch import events
 from logweave.session import prepare
 from logweave.sources import tables
@@ -160,3 +160,8 @@ def file_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.unix_seconds("first_arrival") - F.unix_seconds(start)
     return per.select("file_name", "host", start.alias("slice_start"), "first_arrival", "notices",
                       delay.alias("delay_seconds"))
+
+
+def host_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which an edge server's server errors rise far above its previous hour."""
+    return reports.host_error_bursts(events(spark, data_dir, keep=("line_id", "file_name")))

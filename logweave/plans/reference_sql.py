@@ -393,3 +393,17 @@ s AS (
 SELECT file_name, host, make_timestamp(epoch_us(slice)) AS slice_start, first_arrival AT TIME ZONE 'UTC' AS first_arrival, notices,
        (epoch_us(first_arrival) // 1000000 - epoch_us(slice) // 1000000)::BIGINT AS delay_seconds
 FROM s"""
+
+HOST_ERROR_BURSTS_SQL = _EVENTS + f""", c AS (
+  SELECT split_part(file_name, '/', 1) AS host, {_MIN} AS ws, count(*) AS requests,
+         count(*) FILTER (WHERE http_response BETWEEN 500 AND 599) AS server_errors
+  FROM ev GROUP BY 1, 2),
+span AS (SELECT host, unnest(range(min(ws), max(ws) + 60, 60)) AS ws FROM c GROUP BY host),
+dense AS (
+  SELECT span.host, span.ws, coalesce(c.requests, 0)::BIGINT AS requests, coalesce(c.server_errors, 0)::BIGINT AS server_errors
+  FROM span LEFT JOIN c ON span.host = c.host AND span.ws = c.ws),
+s AS (
+  SELECT *, count(*) OVER w AS k, avg(server_errors) OVER w AS mean, stddev_pop(server_errors) OVER w AS sd FROM dense
+  WINDOW w AS (PARTITION BY host ORDER BY ws RANGE BETWEEN 3600 PRECEDING AND 60 PRECEDING))
+SELECT host, {_label('ws')} AS window_start, requests, server_errors, mean, sd
+FROM s WHERE k >= 30 AND server_errors >= 5 AND server_errors > mean + 3 * sd"""

@@ -333,3 +333,33 @@ def test_sessions_do_not_depend_on_chunk_size(spark, data_root):
         assert ok, (chunk, diff)
         ok, diff = rows_equal(spark_rows(sessions.page_transitions(ev, chunk_seconds=chunk)), base_t)
         assert ok, (chunk, diff)
+
+
+def test_host_error_bursts_on_a_built_log(spark, scratch_dir):
+    # A made-up log: one host with 45 quiet minutes (one request each, a 500 every 10th),
+    # then a minute with 12 server errors; a second host stays quiet.
+    import duckdb
+
+    from compare import duck_rows
+    from logweave.plans import reference_sql as R
+
+    texts, files = [], []
+    for m in range(46):
+        stamp = f"2024-12-10T{8 + m // 60:02d}:{m % 60:02d}:30.000Z"
+        count = 12 if m == 45 else 1
+        status = 500 if (m == 45 or m % 10 == 0) else 200
+        for _ in range(count):
+            texts.append(dumps(record(event_datetime=stamp, http_response=status)))
+            files.append("edge-a/access-20241210T0800-x.out")
+        texts.append(dumps(record(event_datetime=stamp)))
+        files.append("edge-b/access-20241210T0800-y.out")
+    rows = [(i + 1, f, i + 1, t) for i, (f, t) in enumerate(zip(files, texts))]
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string") \
+        .coalesce(1).write.parquet(os.path.join(folder, "log_lines.parquet"))
+    got = spark_rows(quality.host_error_bursts(spark, folder))
+    assert [(r[0], r[1], r[2], r[3]) for r in got] == [("edge-a", "2024-12-10T08:45:00", 12, 12)]
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW log_lines AS SELECT * FROM read_parquet('{folder}/log_lines.parquet')")
+    ok, diff = rows_equal(got, duck_rows(con, R.HOST_ERROR_BURSTS_SQL))
+    assert ok, diff
