@@ -272,3 +272,16 @@ def sessions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.page_transitions(reports.with_page(events(spark, data_dir)), tie="line_id")
+
+
+def visitor_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-visitor report split by UTC day of event time, over valid events:
+    one row per (day, id) with page views and total, largest and smallest size,
+    ready to load into a day-partitioned warehouse table."""
+    ev = events(spark, data_dir)
+    return ev.groupBy(utc_date("event_time").alias("day"), "id").agg(
+        F.count(F.lit(1)).alias("page_views"),
+        F.sum("file_size_bytes").alias("total_bytes"),
+        F.max("file_size_bytes").alias("max_bytes"),
+        F.min("file_size_bytes").alias("min_bytes"),
+    )

@@ -407,3 +407,8 @@ s AS (
   WINDOW w AS (PARTITION BY host ORDER BY ws RANGE BETWEEN 3600 PRECEDING AND 60 PRECEDING))
 SELECT host, {_label('ws')} AS window_start, requests, server_errors, mean, sd
 FROM s WHERE k >= 30 AND server_errors >= 5 AND server_errors > mean + 3 * sd"""
+
+VISITOR_REPORT_BY_DAY_SQL = _EVENTS + f"""
+SELECT {_DAY} AS day, id, count(*)::BIGINT AS page_views, sum(file_size_bytes)::BIGINT AS total_bytes,
+       max(file_size_bytes) AS max_bytes, min(file_size_bytes) AS min_bytes
+FROM ev GROUP BY 1, 2"""
