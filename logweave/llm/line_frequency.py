@@ -147,7 +147,8 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
 
     out = docs.withColumns(keys)
     out = with_text_statistics(out, text, names[:5], windows).drop(windows)
-    shared, = fresh(out, "shared")
+    shared, chars = fresh(out, "shared", "chars")
+    out = out.withColumn(chars, F.length(body))
     found = found.select(*[F.col(j).alias(k + "_r") for j, k in zip(judged, keys)],
                          F.col("shared").alias(shared), F.col("chars").alias(lost))
     out = out.join(found, [F.col(k) == F.col(k + "_r") for k in keys], "left").drop(*[k + "_r" for k in keys])
@@ -157,5 +158,5 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
                            lost: F.coalesce(F.col(lost), F.lit(0))})
     out = out.withColumn(failed, (F.col(n_words) < limits.min_words)
                          | (100 * F.col(n_repeat) > limits.max_repeat_percent * F.col(n_words)))
-    return out.withColumn(kept, ~F.col(failed) & (F.col(lost) <= limits.max_lost_share * F.length(body))
-                          ).drop(shared, *keys)
+    return out.withColumn(kept, ~F.col(failed) & (F.col(lost) <= limits.max_lost_share * F.col(chars))
+                          ).drop(shared, chars, *keys)
