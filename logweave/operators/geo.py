@@ -76,7 +76,11 @@ def range_problems(ranges: DataFrame) -> DataFrame:
         .when((F.col("ip_lo") < 0) | (F.col("ip_hi") > 4294967295), "bounds")
         .alias("problem"),
     )
-    sane = basic.filter(F.col("problem").isNull()).withColumn("_b8", F.shiftright("ip_lo", 24))
+    # Ranges out of bounds still count as the other range, with the part that lies within the address space.
+    sane = basic.filter(F.coalesce(F.col("problem"), F.lit("")) != "inverted").select(
+        "range_id", F.greatest("ip_lo", F.lit(0)).alias("ip_lo"), F.least("ip_hi", F.lit(4294967295)).alias("ip_hi"),
+        F.col("problem").isNull().alias("_inside"),
+    ).filter(F.col("ip_lo") <= F.col("ip_hi")).withColumn("_b8", F.shiftright("ip_lo", 24))
     per_block = sane.groupBy("_b8").agg(F.max("ip_hi").alias("_bmax"), F.min("ip_lo").alias("_bmin"))
     wb = Window.orderBy("_b8")
     carry = per_block.select(
@@ -86,7 +90,7 @@ def range_problems(ranges: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("_b8").orderBy("ip_lo", "range_id")
     swept = sane.join(F.broadcast(carry), "_b8").select(
-        "range_id", "ip_lo", "ip_hi",
+        "range_id", "ip_lo", "ip_hi", "_inside",
         F.greatest(
             F.max("ip_hi").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry_max")
         ).alias("_prev_max"),
@@ -94,7 +98,7 @@ def range_problems(ranges: DataFrame) -> DataFrame:
     )
     hit = swept.filter(
         (F.col("ip_lo") <= F.col("_prev_max")) | (F.col("ip_hi") >= F.col("_next_lo"))
-    ).select("range_id", "ip_lo", "ip_hi")
+    ).select("range_id", "ip_lo", "ip_hi", "_inside")
     blocks = hit.withColumn(
         "_block", F.explode(F.sequence(F.shiftright("ip_lo", BLOCK_BITS), F.shiftright("ip_hi", BLOCK_BITS)))
     )
@@ -102,7 +106,8 @@ def range_problems(ranges: DataFrame) -> DataFrame:
     b = blocks.alias("b")
     pairs = a.join(
         b,
-        (F.col("a._block") == F.col("b._block"))
+        F.col("a._inside")
+        & (F.col("a._block") == F.col("b._block"))
         & (F.col("a.range_id") != F.col("b.range_id"))
         & (F.col("a.ip_lo") <= F.col("b.ip_hi"))
         & (F.col("b.ip_lo") <= F.col("a.ip_hi")),

@@ -41,94 +41,56 @@ def approx_percentiles(df: DataFrame, key: str, value: str, quantiles: tuple[flo
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their counts and share.
 
-    One ``ROLLUP`` pass gives every key's count and the grand total, with
-    map-side combining, so the shuffle carries one row per key per
-    partition.  The total is then spread over the (small) per-key result."""
-    rolled = df.rollup(key).agg(F.count(F.lit(1)).alias("page_views"), F.grouping_id().alias("_g"))
-    total = F.max(F.when(F.col("_g") == 1, F.col("page_views"))).over(Window.partitionBy())
-    return (
-        rolled.withColumn("_total", total)
-        .filter(F.col("_g") == 0)
-        .select(key, "page_views", (F.col("page_views") / F.col("_total")).alias("share"))
-        .filter(F.col("share") >= F.lit(min_share))
-    )
-
-
-def _square(matrix: DataFrame) -> DataFrame:
-    """``M^2`` of a sparse matrix ``(_ak, _a) -> (_bk, _b)`` with weights ``_p``."""
-    m1 = matrix.alias("m1")
-    m2 = matrix.alias("m2")
-    joined = m1.join(m2, (F.col("m1._bk") == F.col("m2._ak")) & F.col("m1._b").eqNullSafe(F.col("m2._a")))
-    return joined.groupBy(
-        F.col("m1._ak").alias("_ak"), F.col("m1._a").alias("_a"), F.col("m2._bk").alias("_bk"), F.col("m2._b").alias("_b")
-    ).agg(F.sum(F.col("m1._p") * F.col("m2._p")).alias("_p"))
+    Keys are counted with map-side combining, so the shuffle carries one row
+    per key and partition.  The total is a single number added up from those
+    counts."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("page_views"))
+    share = F.col("page_views") / counts.agg(F.sum("page_views")).scalar()
+    return counts.select(key, "page_views", share.alias("share")).filter(F.col("share") >= F.lit(min_share))
 
 
 def pagerank(edges: DataFrame, src: str = "from_page", dst: str = "to_page", weight: str = "transitions",
-             damping: float = 0.85, tol: float = 1e-10, max_squarings: int = 4, growth_limit: float = 4.0,
-             max_iter: int = 100000) -> DataFrame:
-    """Weighted PageRank to convergence: ``node, rank``.
+             damping: float = 0.85, tol: float = 1e-10, steps_per_round: int = 8, max_rounds: int = 1000) -> DataFrame:
+    """Weighted PageRank to convergence: ``node, rank``.  No edges give no rows.
 
     Solves ``r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/out(a) + sum_{dangling a} r(a)/N)``.
     The teleport and dangling terms add the same amount to every node, so
     ``r`` is proportional to ``x = 1 + d P^T x`` (``P`` the row-normalised edge
-    weights) and equals ``x / sum(x)``.  The constant term is carried by a
-    virtual source node whose value stays 1 and which links to every node, so
-    one power-iteration step is ``x <- x M`` for a single sparse matrix ``M``:
-    one join of the values with the matrix and one aggregation per target.
-
-    ``M`` is squared up to ``max_squarings`` times (a sparse self-join) while
-    its number of entries grows by at most ``growth_limit`` per squaring, so
-    one step with ``M^(2^j)`` advances ``2^j`` plain steps; a sparse graph whose
-    square would fill in keeps the plain matrix.  Each round runs two steps
-    in one plan, cuts the lineage with a reliable checkpoint, and stops when
-    the largest change of the normalised ranks over the last step (``2^j``
-    plain steps, so stricter than one) is below ``tol``.
+    weights) and equals ``x / sum(x)``.  A step is one join of the values with
+    the edges and one aggregation per target, with the constant added as a
+    number.  A round runs ``steps_per_round`` steps and writes the values to the
+    checkpoint folder.  It ends when the last step changed no rank by ``tol`` or
+    more, and raises ``RuntimeError`` if ``max_rounds`` rounds don't get there.
     """
-    # Node keys are (kind, name): kind 0 is the virtual source, kind 1 a page, so a
-    # page whose name is null stays distinct from the source.
     e = edges.select(F.col(src).cast("string").alias("_a"), F.col(dst).cast("string").alias("_b"),
                      F.col(weight).cast("double").alias("_w"))
-    out = e.groupBy(F.col("_a").alias("_src")).agg(F.sum("_w").alias("_out"))
-    page = F.lit(1)
-    graph = e.join(out, e["_a"].eqNullSafe(out["_src"])).select(
-        page.alias("_ak"), "_a", page.alias("_bk"), "_b", (F.lit(damping) * F.col("_w") / F.col("_out")).alias("_p")
-    )
-    nodes = e.select(F.col("_a").alias("_b")).union(e.select("_b")).distinct()
-    constant = nodes.select(F.lit(0).alias("_ak"), F.lit(None).cast("string").alias("_a"), page.alias("_bk"), "_b",
-                            F.lit(1.0).alias("_p"))
-    # The source keeps its value: one self-edge of weight 1.
-    to_source = edges.sparkSession.range(1).select(
-        F.lit(0).alias("_ak"), F.lit(None).cast("string").alias("_a"), F.lit(0).alias("_bk"),
-        F.lit(None).cast("string").alias("_b"), F.lit(1.0).alias("_p"))
-    matrix = cut_lineage(graph.unionByName(constant).unionByName(to_source))
-    x = cut_lineage(matrix.select(F.col("_bk").alias("kind"), F.col("_b").alias("node")).distinct()
-                    .select("kind", "node", F.lit(1.0).alias("_x")))
-
-    entries = matrix.count()
-    for _ in range(int(max_squarings)):
-        squared = cut_lineage(_square(matrix))
-        squared_entries = squared.count()
-        if squared_entries > growth_limit * entries:
-            break
-        matrix, entries = squared, squared_entries
-
-    def step(cur: DataFrame) -> DataFrame:
-        joined = matrix.join(cur, (matrix["_ak"] == cur["kind"]) & matrix["_a"].eqNullSafe(cur["node"]))
-        return joined.groupBy(F.col("_bk").alias("kind"), F.col("_b").alias("node")).agg(
-            F.sum(F.col("_x") * F.col("_p")).alias("_x"))
-
-    for _ in range(int(max_iter)):
-        prev = step(x).withColumnRenamed("_x", "_prev")
-        nxt = step(prev.withColumnRenamed("_prev", "_x"))
-        both = cut_lineage(nxt.join(prev, (nxt["kind"] == prev["kind"]) & nxt["node"].eqNullSafe(prev["node"]), "left")
-                           .select(nxt["kind"], nxt["node"], "_x", "_prev"))
-        pages = both.filter(F.col("kind") == 1)
-        totals = pages.agg(F.sum("_x"), F.sum("_prev")).first()
-        delta = pages.agg(F.max(F.abs(F.col("_x") / totals[0] - F.col("_prev") / totals[1]))).first()[0]
-        x = both.select("kind", "node", "_x")
-        if delta is not None and delta < tol:
-            break
-    pages = x.filter(F.col("kind") == 1)
-    total = pages.agg(F.sum("_x")).first()[0]
-    return pages.select("node", (F.col("_x") / F.lit(total)).alias("rank"))
+    # Numbered pages: joins on a number need no rule for pages without a name.
+    names = cut_lineage(e.select(F.col("_a").alias("node")).union(e.select("_b")).distinct()
+                        .withColumn("_id", F.monotonically_increasing_id()))
+    if names.isEmpty():
+        return names.select("node", F.lit(0.0).alias("rank"))
+    out = e.groupBy("_a").agg(F.sum("_w").alias("_out"))
+    source = names.select(F.col("node").alias("_sn"), F.col("_id").alias("_s"))
+    target = names.select(F.col("node").alias("_tn"), F.col("_id").alias("_t"))
+    links = cut_lineage(
+        e.join(out.withColumnRenamed("_a", "_oa"), F.col("_a").eqNullSafe(F.col("_oa")))
+        .join(source, F.col("_a").eqNullSafe(F.col("_sn"))).join(target, F.col("_b").eqNullSafe(F.col("_tn")))
+        .select("_s", "_t", (F.lit(damping) * F.col("_w") / F.col("_out")).alias("_p")))
+
+    def step(x: DataFrame) -> DataFrame:
+        given = links.join(x.withColumnRenamed("_id", "_s"), "_s").groupBy(F.col("_t").alias("_id")).agg(
+            F.sum(F.col("_x") * F.col("_p")).alias("_in"))
+        return names.select("_id").join(given, "_id", "left").select("_id", (F.coalesce("_in", F.lit(0.0)) + 1).alias("_x"))
+
+    x = names.select("_id", F.lit(1.0).alias("_x"))
+    for _ in range(max_rounds):
+        for _ in range(steps_per_round - 1):
+            x = step(x)
+        before = cut_lineage(x)
+        x = cut_lineage(step(before))
+        total, earlier = x.agg(F.sum("_x")).first()[0], before.agg(F.sum("_x")).first()[0]
+        change = x.join(before.withColumnRenamed("_x", "_y"), "_id").agg(
+            F.max(F.abs(F.col("_x") / total - F.col("_y") / earlier))).first()[0]
+        if change < tol:
+            return x.join(names, "_id").select("node", (F.col("_x") / total).alias("rank"))
+    raise RuntimeError(f"ranks still change by {change} after {max_rounds * steps_per_round} steps")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timefmt import utc_label
 from logweave.operators.eventlog import record_json
-from logweave.operators.geo import broadcast_if_bounded, locate
+from logweave.operators.geo import locate
+from logweave.session import cut_lineage
 
 # Page names the generator requests, each served as "<name>.html".
 PAGES = (
@@ -103,13 +104,15 @@ def generate_visitors(spark: SparkSession, ranges: DataFrame, num_users: int = 5
 
 
 def _indexed_pool(pool: DataFrame) -> DataFrame:
-    """The pool with a dense 0-based ``_idx`` in ``visitor_no`` order, computed
-    distributedly: rows are range-partitioned and sorted, each partition is
-    counted, and the per-partition offsets (one row per partition) are
-    broadcast back."""
+    """The pool with a dense 0-based ``_idx`` in ``visitor_no`` order.
+
+    Rows are range-partitioned and sorted, and each partition is counted.  The
+    sorted rows are written out first: range boundaries come from a sample, so
+    planning the same sort twice could number the rows differently."""
     cols = ["ip", "id", "lat", "lng", "user_agent", "age_bracket", "opted_into_marketing"]
     ordered = pool.select("visitor_no", *cols).repartitionByRange("visitor_no").sortWithinPartitions("visitor_no")
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = cut_lineage(
+        ordered.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()))
     starts = tagged.groupBy("_part").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = starts.select(
         "_part", "_first",
@@ -165,6 +168,5 @@ def generate_event_log(spark: SparkSession, pool: DataFrame, num_events: int = 1
     size = indexed.count()
     if size == 0:
         raise ValueError("the visitor pool is empty")
-    indexed = broadcast_if_bounded(indexed)
     numbers = spark.range(1, int(num_events) + 1).withColumnRenamed("id", "event_no")
     return events_for_numbers(numbers, indexed, size, seed, base_time, max_lag_seconds).select("event_no", "line")

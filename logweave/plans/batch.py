@@ -129,16 +129,20 @@ def load_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_event_table(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Daily load: write valid events partitioned by UTC event date and invalid lines
-    (with their reason) to a quarantine table.  Both writes replace what an earlier
-    run of the same input wrote, so reruns never duplicate rows."""
+    (with their reason) to a quarantine table.
+
+    Each load has its own ``load_id`` folder in both tables, named by a digest of
+    its line ids.  Running the same lines again replaces that load; other lines,
+    late ones for an earlier day included, are added to what is there."""
     prepare(spark)
+    load = lines.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("line_id")), F.lit(0)))).first()[0]
     good, bad = parse.split_valid(lines)
     (
         good.withColumn("event_date", utc_date("event_time"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date").parquet(events_path)
+        .write.mode("overwrite").partitionBy("event_date").parquet(f"{events_path}/load_id=x{load}")
     )
-    bad.select("line_id", "file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(quarantine_path)
+    bad.select("line_id", "file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(
+        f"{quarantine_path}/load_id=x{load}")
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

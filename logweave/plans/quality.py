@@ -78,9 +78,9 @@ def event_ts_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = events(spark, data_dir)
     us = F.unix_micros("event_time")
     event_ms = ((us - F.pmod(us, F.lit(1000))) / F.lit(1000)).cast("bigint")
-    diff = F.col("event_ts") - event_ms
+    diff = F.try_subtract(F.col("event_ts"), event_ms)  # null where the stamp is too far off for a difference
     return ev.select("line_id", "id", "event_time", "event_ts", diff.alias("diff_ms")).filter(
-        F.col("event_ts").isNull() | (F.abs(F.col("diff_ms")) > 1000)
+        F.col("diff_ms").isNull() | ~F.col("diff_ms").between(-1000, 1000)
     )
 
 

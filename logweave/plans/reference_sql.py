@@ -325,7 +325,7 @@ SELECT range_id, problem, NULL::BIGINT AS other_range_id FROM b WHERE problem IS
 UNION ALL
 SELECT a.range_id, 'overlap', min(c.range_id) FROM b a JOIN b c
   ON a.range_id <> c.range_id AND a.ip_lo <= c.ip_hi AND c.ip_lo <= a.ip_hi
-WHERE a.problem IS NULL AND c.problem IS NULL GROUP BY a.range_id"""
+WHERE a.problem IS NULL AND c.problem IS DISTINCT FROM 'inverted' GROUP BY a.range_id"""
 
 # Visit messages: each (partition, offset) once, payload checked with the record rules.
 _MESSAGE_CTES = "_m AS (SELECT DISTINCT ON (partition, \"offset\") * FROM visit_messages), " + _record_ctes(

@@ -62,7 +62,8 @@ def stream_traffic_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_minute_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     ck, out = _dirs(spark, "watermarked_minutes")
     msg.watermarked_minute_counts(_messages(spark, data_dir), ck, out)
-    return spark.read.parquet(out)
+    # With a schema given, a stream that closed no minute yet reads as an empty table.
+    return spark.read.schema("window_start string, window_end string, page_views bigint").parquet(out)
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str, threshold_seconds: int = 300) -> DataFrame:

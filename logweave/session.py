@@ -56,6 +56,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "logweave", *parts, uuid.uuid4().hex])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever file system it names.  Storage errors are raised, not taken for absence."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and return the result.
 

@@ -14,7 +14,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.geo import broadcast_if_bounded
 from logweave.operators.synthetic import _indexed_pool, events_for_numbers
 from logweave.session import cut_lineage
 
@@ -32,7 +31,6 @@ def event_stream(spark: SparkSession, pool: DataFrame, rows_per_second: int = 10
     size = indexed.count()
     if size == 0:
         raise ValueError("the visitor pool is empty")
-    indexed = broadcast_if_bounded(indexed)
     if rows_per_batch:
         src = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch)).load()
     else:

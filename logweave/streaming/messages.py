@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the visit-message topic.
 
 A message is identified by ``(partition, offset)``; consumer restarts
-deliver runs of messages again as identical rows.  Redeliveries are dropped
-with ``dropDuplicatesWithinWatermark`` on the publish time, so the dedupe
-state holds only the recent publish window instead of every offset ever seen.
+deliver runs of messages again as identical rows.  The dedupe state keeps every
+(partition, offset) that was read, so a partition that is read far behind the
+others loses nothing.  For long-lived topics, use the RocksDB state store, which
+keeps that state on disk.
 Payloads are checked with the same record rules as landed log lines.
 
 Every job takes a streaming DataFrame with the message columns (from
@@ -25,9 +26,7 @@ from logweave.functions.timefmt import minute_seconds, utc_date, utc_label, wind
 from logweave.operators import parse
 from logweave.operators.reports import with_page
 from logweave.schema import MESSAGE_SCHEMA
-
-DEFAULT_REDELIVERY_WINDOW = "2 hours"
-
+from logweave.session import path_exists
 
 # ------------------------------------------------------------------ sources
 
@@ -53,12 +52,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- operators
 
 
-def distinct_messages(messages: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Each (partition, offset) once.  Works on batch and streaming frames."""
-    if messages.isStreaming:
-        return messages.withWatermark("publish_ts", redelivery_window).dropDuplicatesWithinWatermark(
-            ["partition", "offset"]
-        )
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each (partition, offset) once, however late it comes.  Works on batch and streaming frames."""
     return messages.dropDuplicates(["partition", "offset"])
 
 
@@ -72,8 +67,8 @@ def typed_messages(labelled: DataFrame) -> DataFrame:
     return parse.typed_fields(labelled.filter(F.col("reason").isNull()), ["partition", "offset", "publish_ts"])
 
 
-def valid_events(messages: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    return typed_messages(labelled_messages(distinct_messages(messages, redelivery_window)))
+def valid_events(messages: DataFrame) -> DataFrame:
+    return typed_messages(labelled_messages(distinct_messages(messages)))
 
 
 # -------------------------------------------------------------------- running
@@ -124,10 +119,9 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`batch_keyed_writer` (empty frame when nothing was written)."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 # ----------------------------------------------------------------------- jobs
@@ -180,13 +174,18 @@ def visitor_totals(messages: DataFrame, checkpoint: str, out: str) -> None:
     run_stream(totals, checkpoint, "update", write_batch=batch_keyed_writer(out))
 
 
-def watermarked_minute_counts(messages: DataFrame, checkpoint: str, out: str, delay: str = "10 minutes") -> None:
+def watermarked_minute_counts(messages: DataFrame, checkpoint: str, out: str, delay: str = "10 minutes",
+                              max_ahead: str = "1 hour") -> None:
     """Each minute's page views emitted once, when the event-time watermark (latest
     event time minus ``delay``) passes the minute's end; messages older than the
     watermark are dropped.  Redelivered copies carry the same event time, so
-    they are dropped within the same event-time watermark."""
+    they are dropped within the same event-time watermark.
+
+    An event dated more than ``max_ahead`` after its own publish time comes from
+    a wrong clock.  It is left out, as it would close every minute before it."""
     ev = (
         typed_messages(labelled_messages(messages))
+        .where(F.col("event_time") <= F.col("publish_ts") + F.expr(f"interval {max_ahead}"))
         .withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["partition", "offset"])
     )
