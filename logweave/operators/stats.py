@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logweave.session import cut_lineage
 
+LINKS_PER_TASK = 1_000_000  # page links that one task joins in a rank step
+
 
 def nearest_rank_percentiles(df: DataFrame, key: str, value: str, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``key``: the value at 1-based
@@ -62,8 +64,8 @@ def pagerank(edges: DataFrame, src: str = "from_page", dst: str = "to_page", wei
     checkpoint folder.  It ends when the last step changed no rank by ``tol`` or
     more, and raises ``RuntimeError`` if ``max_rounds`` rounds don't get there.
     """
-    e = edges.select(F.col(src).cast("string").alias("_a"), F.col(dst).cast("string").alias("_b"),
-                     F.col(weight).cast("double").alias("_w"))
+    e = cut_lineage(edges.select(F.col(src).cast("string").alias("_a"), F.col(dst).cast("string").alias("_b"),
+                                 F.col(weight).cast("double").alias("_w")))
     # Numbered pages: joins on a number need no rule for pages without a name.
     names = cut_lineage(e.select(F.col("_a").alias("node")).union(e.select("_b")).distinct()
                         .withColumn("_id", F.monotonically_increasing_id()))
@@ -77,17 +79,21 @@ def pagerank(edges: DataFrame, src: str = "from_page", dst: str = "to_page", wei
         .join(source, F.col("_a").eqNullSafe(F.col("_sn"))).join(target, F.col("_b").eqNullSafe(F.col("_tn")))
         .select("_s", "_t", (F.lit(damping) * F.col("_w") / F.col("_out")).alias("_p")))
 
+    # As few partitions as the links need: a graph that fits one task then runs a whole round without a shuffle.
+    tasks = 1 + links.count() // LINKS_PER_TASK
+    links = links.coalesce(tasks)
+    constant = names.select("_id", F.lit(1.0).alias("_x")).coalesce(tasks)
+
     def step(x: DataFrame) -> DataFrame:
-        given = links.join(x.withColumnRenamed("_id", "_s"), "_s").groupBy(F.col("_t").alias("_id")).agg(
-            F.sum(F.col("_x") * F.col("_p")).alias("_in"))
-        return names.select("_id").join(given, "_id", "left").select("_id", (F.coalesce("_in", F.lit(0.0)) + 1).alias("_x"))
+        given = links.join(x.withColumnRenamed("_id", "_s"), "_s").select(F.col("_t").alias("_id"), (F.col("_x") * F.col("_p")).alias("_x"))
+        return given.unionByName(constant).coalesce(tasks).groupBy("_id").agg(F.sum("_x").alias("_x"))
 
-    x = names.select("_id", F.lit(1.0).alias("_x"))
+    x = constant
     for _ in range(max_rounds):
         for _ in range(steps_per_round - 1):
             x = step(x)
-        before = cut_lineage(x)
-        x = cut_lineage(step(before))
+        before = cut_lineage(x).coalesce(tasks)
+        x = cut_lineage(step(before)).coalesce(tasks)
         total, earlier = x.agg(F.sum("_x")).first()[0], before.agg(F.sum("_x")).first()[0]
         change = x.join(before.withColumnRenamed("_x", "_y"), "_id").agg(
             F.max(F.abs(F.col("_x") / total - F.col("_y") / earlier))).first()[0]
