@@ -49,13 +49,11 @@ def _within_chunk(events: DataFrame, tie: str, gap_seconds: int, chunk_seconds:
     )
 
 
-def _pieces(ordered: DataFrame) -> DataFrame:
-    """One row per (visitor, chunk, piece): first and last event time, events, and the set
-    of its pages.  The input is already hash-partitioned by (visitor, chunk), so this
-    aggregation needs no further shuffle; each page set is bounded by distinct pages."""
-    return ordered.groupBy("id", "_c", "_piece").agg(
+def _piece_pages(ordered: DataFrame) -> DataFrame:
+    """One row per (visitor, chunk, piece, page): first and last event time and events.
+    The input is already hash-partitioned by (visitor, chunk), so this needs no further shuffle."""
+    return ordered.groupBy("id", "_c", "_piece", "page").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"),
-        F.collect_set("page").alias("_pages"),
     )
 
 
@@ -75,15 +73,18 @@ def sessionize(events: DataFrame, tie: str = "line_id", gap_seconds: int = DEFAU
     """Sessions per visitor: ``id, session_no, session_start, session_end, page_views, pages``.
 
     ``events`` needs ``id``, ``event_time``, ``page`` and the tie-break column ``tie``.
-    One chain of operators: events are read once.
+    Only the pieces' times pass through the per-visitor window; the session
+    numbers are joined back to the pages.  Both sides of that join start from
+    the same shuffled events, so Spark reads the events once.
     """
-    ordered = _within_chunk(events, tie, gap_seconds, chunk_seconds)
-    numbered = _numbered_pieces(_pieces(ordered), gap_seconds)
-    # One row per (piece, page); a piece's counts ride on its first row only.
-    exploded = numbered.select("id", "session_no", "_start", "_end", "_n", F.posexplode_outer("_pages").alias("_pos", "page"))
-    sessions = exploded.groupBy("id", "session_no").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"),
-        F.sum(F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, F.col("_n"))).alias("page_views"),
+    pages = _piece_pages(_within_chunk(events, tie, gap_seconds, chunk_seconds))
+    pieces = pages.groupBy("id", "_c", "_piece").agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
+    numbers = _numbered_pieces(pieces, gap_seconds).select(
+        F.col("id").alias("_id"), F.col("_c").alias("_chunk"), F.col("_piece").alias("_part"), "session_no")
+    same_piece = (F.col("id").eqNullSafe(F.col("_id")) & (F.col("_c") == F.col("_chunk"))
+                  & (F.col("_piece") == F.col("_part")))
+    sessions = pages.join(numbers, same_piece).groupBy("id", "session_no").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("page_views"),
         F.countDistinct("page").alias("pages"),
     )
     return sessions.select(
@@ -99,18 +100,15 @@ def page_transitions(events: DataFrame, tie: str = "line_id", gap_seconds: int =
                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Counts of direct moves ``from_page -> to_page`` between consecutive events of one session.
 
-    One chain, reading the events once:
-
-    1. per (visitor, chunk), each event gets the previous event of the chunk;
-    2. events collapse to (visitor, chunk, from, to) counts, keeping the
-       chunk's first and last event -- no shuffle, the rows are already
-       partitioned by (visitor, chunk);
-    3. those collapse to one row per chunk (its move counts, bounded by
-       distinct page pairs, and its first and last event), again without a
-       shuffle;
-    4. chunk rows are ordered per visitor to add the move from each chunk's
-       last event to the next chunk's first, when within the gap;
-    5. all moves are summed per (from, to).
+    1. Per (visitor, chunk), each event gets the previous event of the chunk.
+    2. Events collapse to (visitor, chunk, from, to) counts, keeping the first
+       and last event -- no shuffle, the rows are already partitioned by
+       (visitor, chunk).
+    3. Moves inside a chunk go straight to the sum per (from, to).
+    4. Each chunk's first and last event are ordered per visitor, which adds
+       the move from one chunk to the next, when within the gap.
+
+    Steps 3 and 4 share the shuffled events of step 1, so these are read once.
     """
     gap_us = int(gap_seconds) * 1_000_000
     w = Window.partitionBy("id", "_c").orderBy("_t", "_tie")
@@ -122,21 +120,13 @@ def page_transitions(events: DataFrame, tie: str = "line_id", gap_seconds: int =
     pairs = ordered.groupBy(
         "id", "_c", inner.alias("_inner"), F.col("_prev_page").alias("_from"), F.col("page").alias("_to")
     ).agg(F.count(F.lit(1)).alias("_n"), F.min(point).alias("_first"), F.max(point).alias("_last"))
-    chunks = pairs.groupBy("id", "_c").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        F.collect_list(F.when(F.col("_inner"), F.struct("_from", "_to", "_n"))).alias("_moves"),
-    )
-    wc = Window.partitionBy("id").orderBy("_c")
-    prev_last = F.lag("_last").over(wc)
-    linked = chunks.select(
-        "_moves",
-        F.when(prev_last.isNotNull() & ((F.col("_first._t") - prev_last.getField("_t")) <= gap_us),
-               F.struct(prev_last.getField("page").alias("_from"), F.col("_first.page").alias("_to"),
-                        F.lit(1).cast("bigint").alias("_n"))).alias("_across"),
-    )
-    moves = linked.select(F.explode(F.concat("_moves", F.array_compact(F.array("_across")))).alias("_m"))
-    return moves.groupBy(F.col("_m._from").alias("from_page"), F.col("_m._to").alias("to_page")).agg(
-        F.sum("_m._n").cast("bigint").alias("transitions")
+    inside = pairs.filter("_inner").select("_from", "_to", "_n")
+    chunks = pairs.groupBy("id", "_c").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    across = chunks.select("_first", F.lag("_last").over(Window.partitionBy("id").orderBy("_c")).alias("_before"))
+    across = across.filter((F.col("_first._t") - F.col("_before._t")) <= gap_us).select(
+        F.col("_before.page").alias("_from"), F.col("_first.page").alias("_to"), F.lit(1).cast("bigint").alias("_n"))
+    return inside.unionByName(across).groupBy(F.col("_from").alias("from_page"), F.col("_to").alias("to_page")).agg(
+        F.sum("_n").cast("bigint").alias("transitions")
     )
 
 
