@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -26,6 +28,8 @@ from logweave.llm.columns import quoted
 
 # How byte-level vocabularies cut text before merging.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for ASCII text, where plain character classes do.
+ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 MEMO_PARTS = 500_000
 PIECE = 1 << 22  # tokens decoded at once
 
@@ -63,7 +67,7 @@ class BytePairs:
         # Reversed tokens: a match that ends at a place of the reversed text starts there in the text.
         self.automaton = ahocorasick.Automaton()
         for t, i in usable.items():
-            self.automaton.add_word(t[::-1].decode("latin-1"), (len(t), i))
+            self.automaton.add_word(t[::-1].decode("latin-1"), i)
         self.automaton.make_automaton()
         self.fits_memo: dict[tuple[int, int], bool] = {}
         self.parts: dict[str, tuple[int, ...]] = {}
@@ -74,12 +78,6 @@ class BytePairs:
 
     def fits(self, a: int, b: int) -> bool:
         """Whether the merges leave ``a`` and ``b`` apart when they stand side by side."""
-        known = self.fits_memo.get((a, b))
-        if known is None:
-            known = self.fits_memo[a, b] = self._fits(a, b)
-        return known
-
-    def _fits(self, a: int, b: int) -> bool:
         # Undo the merges on both sides, latest first.  At each stage the two tokens at the border
         # exist together; if their own merge would come before the next one undone, the border goes.
         limit = float("inf")
@@ -98,28 +96,34 @@ class BytePairs:
     def encode_part(self, part: str) -> tuple[int, ...]:
         """Tokens of one part of a text, by longest match with steps back."""
         data = part.encode("utf-8", "surrogatepass")
-        size = len(data)
-        longest = [(0, 0)] * size
-        for end, match in self.automaton.iter(data[::-1].decode("latin-1")):
-            place = size - 1 - end
-            if match > longest[place]:
-                longest[place] = match
+        size, bytes_, shorter, memo = len(data), self.bytes, self.shorter, self.fits_memo
+        # Matches with one end come longest first, so taken backwards the longest stays.
+        found = list(self.automaton.iter(data[::-1].decode("latin-1")))
+        found.reverse()
+        longest = dict(found)
         tokens: list[int] = []
         dead = bytearray(size + 1)  # places from which no way leads to the end
-        at, token = 0, longest[0][1] if size else None
+        at, token = 0, longest.get(size - 1)
         while at < size:
-            after = at + len(self.bytes[token]) if token is not None else at
             if token is None:
                 dead[at] = 1
                 token = tokens.pop()
-                at -= len(self.bytes[token])
-                token = self.shorter[token]
-            elif not dead[after] and (not tokens or self.fits(tokens[-1], token)):
-                tokens.append(token)
-                at = after
-                token = longest[at][1] if at < size else None
-            else:
-                token = self.shorter[token]
+                at -= len(bytes_[token])
+                token = shorter[token]
+                continue
+            after = at + len(bytes_[token])
+            if not dead[after]:
+                if tokens:
+                    pair = tokens[-1], token
+                    fits = memo.get(pair)
+                    if fits is None:
+                        fits = memo[pair] = self.fits(*pair)
+                if not tokens or fits:
+                    tokens.append(token)
+                    at = after
+                    token = longest.get(size - 1 - at)
+                    continue
+            token = shorter[token]
         return tuple(tokens)
 
     def encode(self, text: str) -> list[int]:
@@ -130,7 +134,7 @@ class BytePairs:
             if i % 2:
                 out.append(self.special[piece])
                 continue
-            parts = PARTS.findall(piece)
+            parts = (ASCII_PARTS if piece.isascii() else PARTS).findall(piece)
             for part in parts:
                 if part not in known:
                     if len(known) >= MEMO_PARTS:
@@ -156,6 +160,12 @@ class BytePairs:
         return b"".join(done).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def coder_of(vocabulary: str) -> BytePairs:
+    """The coder of a vocabulary, which a worker keeps from task to task with the parts it has seen."""
+    return BytePairs(vocabulary)
+
+
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The vocabulary file's content; ``folder`` defaults to the environment's ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -164,13 +174,12 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` plus the token ids of each text; null and empty texts have none.  ``ids`` replaces a column of that name."""
-    shared, coder = docs.sparkSession.sparkContext.broadcast(vocabulary), []
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        if not coder:
-            coder.append(BytePairs(shared.value))
-        found = [np.array(coder[0].encode(t or ""), np.int32) for t in texts.to_pylist()]
+        coder = coder_of(shared.value)
+        found = [np.array(coder.encode(t or ""), np.int32) for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 
@@ -179,13 +188,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
 def decode(rows: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """``rows`` plus the text of its token ids; null ids give an empty text."""
-    shared, coder = rows.sparkSession.sparkContext.broadcast(vocabulary), []
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
     def decoded(tokens: pa.Array) -> pa.Array:
-        if not coder:
-            coder.append(BytePairs(shared.value))
+        coder = coder_of(shared.value)
         flat, at = tokens.flatten().to_numpy(), np.r_[0, np.cumsum(tokens.value_lengths().fill_null(0).to_numpy())]
-        return pa.array([coder[0].decode(flat[a:b]) for a, b in zip(at[:-1], at[1:])], pa.string())
+        return pa.array([coder.decode(flat[a:b]) for a, b in zip(at[:-1], at[1:])], pa.string())
 
     return rows.withColumn(text, decoded(quoted(ids)))
