@@ -13,6 +13,7 @@ labelled texts of its language do.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,7 @@ class CharModel:
         return -np.log2(p)
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModels:
     """The models, and a table with every language's bits for each n-gram that any of them knows."""
 
@@ -157,6 +158,12 @@ class Scorer:
             return self.table[list(map(seen.__getitem__, words))].sum(0)
 
 
+@lru_cache(maxsize=1)
+def scorer_of(models: LanguageModels) -> Scorer:
+    """The models' scorer, which a worker keeps from task to task with the words it has seen."""
+    return Scorer(models)
+
+
 def gram_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang, gram, n``: the longest letter n-grams of all labelled documents, cut at the start of their word."""
     words = F.regexp_extract_all(F.lower(quoted(text)), F.lit(r"(\p{L}[\p{L}\p{M}]*)"), F.lit(1))
@@ -208,14 +215,11 @@ def score_languages(docs: DataFrame, models: LanguageModels, text: str = "text")
     that comes first by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    scorer: list[Scorer] = []
 
     @F.arrow_udf("struct<lang:string,score:double,bits:double,trusted:boolean>")
     def best(texts: pa.Array) -> pa.Array:
-        if not scorer:
-            scorer.append(Scorer(shared.value))
         known = shared.value
-        bits, letters = scorer[0].bits_per_letter(texts.to_pylist())
+        bits, letters = scorer_of(known).bits_per_letter(texts.to_pylist())
         at, rows, none = bits.argmin(1), np.arange(len(bits)), letters == 0
         low = bits[rows, at]
         score = 1 / np.exp2(low[:, None] - bits).sum(1)

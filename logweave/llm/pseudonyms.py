@@ -183,8 +183,12 @@ PATTERN = {kind: re.compile(pattern) for kind, (pattern, _) in RULES.items()}
 MAYBE = re.compile(r"[0-9@]")
 
 
+@lru_cache(maxsize=4)
 def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]:
-    """A function that returns a text with its personal values replaced, and how many there were."""
+    """A function that returns a text with its personal values replaced, and how many there were.
+
+    It is kept, with the values it has seen, for as long as the worker lives.
+    """
     def move(value: int, count: int, kind: str) -> int:
         return permute(value, count, key, kind, back)
 
