@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.session import work_path
+
 # White space as the word rules define it: space and the control characters tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -31,3 +33,10 @@ def words_of(text: Column) -> Column:
     for space in SPACES[1:]:
         text = F.replace(text, F.lit(space), F.lit(" "))  # plain replacements are faster than a pattern
     return F.array_remove(F.split(text, " "), "")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared work folder and read again; much smaller there than a checkpoint."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

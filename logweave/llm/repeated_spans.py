@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import quoted
-from logweave.session import cut_lineage
+from logweave.llm.columns import quoted, stored
 
 LENGTH = 50             # bytes that must match
 GRAM = 16               # opening bytes of a suffix that pick the cover
@@ -158,8 +157,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         at = np.flatnonzero(may_hold(openings.value, c.opening))
         return at, [c.opening[at], c.ranks()[at] if len(at) else c.opening[at]], [c.first[at], c.last[at] + c.length]
 
-    suffixes = cut_lineage(_covered(
-        texts, f"id {kind}, version bigint, opening bigint, rank bigint, start bigint, end bigint", length, ranked))
+    suffixes = stored(_covered(
+        texts, f"id {kind}, version bigint, opening bigint, rank bigint, start bigint, end bigint", length, ranked), "suffixes")
     firsts = suffixes.groupBy("opening", "rank").agg(F.min("id").alias("first"))
     # The hashed key makes Spark deal both sides anew, so that it can split a rank with very many documents.
     key = F.xxhash64("opening", "rank")
@@ -183,7 +182,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         at = np.repeat(at, n)
         return at, [c.hashes(start, start + c.length) ^ c.opening[at] if len(at) else c.opening[at]], [start]
 
-    runs = cut_lineage(_covered(texts, f"id {kind}, version bigint, run bigint, start bigint", length, single))
+    runs = stored(_covered(texts, f"id {kind}, version bigint, run bigint, start bigint", length, single), "runs")
     first = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     compared = (runs.withColumn("key", F.xxhash64("run")).join(first.select(F.xxhash64("run").alias("key"), "first"), "key")
                 .where(F.col("id") > F.col("first"))
@@ -215,8 +214,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """
     texts = docs.select(quoted(key).alias("id"), F.coalesce(quoted(text), F.lit("")).cast("binary").alias("text"))
     texts = texts.select("id", F.xxhash64("text").alias("version"), "text")
-    spans = cut_lineage(repeated_spans(texts, length).groupBy("id", "version")
-                        .agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.xxhash64("id", "version").alias("own")))
+    spans = stored(repeated_spans(texts, length).groupBy("id", "version")
+                   .agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.xxhash64("id", "version").alias("own")), "spans")
     touched = docs.sparkSession.sparkContext.broadcast(key_filter(spans, "own"))
 
     @F.arrow_udf("boolean")
