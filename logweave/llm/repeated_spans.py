@@ -8,7 +8,8 @@ dealt to buckets by their opening bytes and every bucket is grouped on its own,
 so memory is bounded by a bucket.  Suffixes that agree for as long as their
 runs reach get one rank, and the first document of a rank settles all others
 at once.  Only where ranks differ, at the edges of a copied passage, are single
-runs compared.
+runs compared, and of these only such as agree for some way before or after
+their cover place too.
 
 Between the steps, fixed-size bit filters tell the next pass over the texts
 which suffixes can matter.  They only save work: a full filter lets everything
@@ -51,7 +52,7 @@ class Cover:
         eight = data.astype(np.uint64)
         for step in (1, 2, 4):
             eight = eight[:-step] | eight[step:] << np.uint64(8 * step)
-        self.eight, self.length = _mixed(eight + np.uint64(1)), length
+        self.eight, self.length, self.ends = _mixed(eight + np.uint64(1)), length, ends
         grams = _mixed(self.eight[:-8] * np.uint64(FACTOR) + self.eight[8:])
         # Smallest gram of every run: the hash's upper bits, then the place, so that equal grams go by place.
         width, low = length - GRAM + 1, np.uint64((1 << 24) - 1)
@@ -74,6 +75,16 @@ class Cover:
         shape = (self.last - self.first) << 8 | (self.place - self.first)
         return _mixed(self.hashes(self.first, self.last + self.length) ^ _mixed(shape.astype(np.uint64)))
 
+    def sides(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the opening with half a run's other bytes before it, and with as many after it.
+
+        A run that starts at most ``length - GRAM - half`` bytes before its
+        cover place holds the second string; any other run holds the first.
+        """
+        half, place, text = (self.length - GRAM) // 2, self.place[at], self.text[at]
+        start = np.maximum(place - half, np.r_[0, self.ends[:-1]][text])
+        return self.hashes(start, place + GRAM), self.hashes(place, np.minimum(place + GRAM + half, self.ends[text]))
+
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]``."""
         if not hasattr(self, "sums"):
@@ -155,10 +166,12 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     # Their suffixes with ranks.  All but the first document of a rank lose the whole stretch.
     def ranked(c: Cover):
         at = np.flatnonzero(may_hold(openings.value, c.opening))
-        return at, [c.opening[at], c.ranks()[at] if len(at) else c.opening[at]], [c.first[at], c.last[at] + c.length]
+        hashed = [c.ranks()[at], *c.sides(at)] if len(at) else [c.opening[at]] * 3
+        return at, [c.opening[at], *hashed], [c.first[at], c.last[at] + c.length]
 
     suffixes = stored(_covered(
-        texts, f"id {kind}, version bigint, opening bigint, rank bigint, start bigint, end bigint", length, ranked), "suffixes")
+        texts, f"id {kind}, version bigint, opening bigint, rank bigint, before bigint, after bigint, start bigint, end bigint",
+        length, ranked), "suffixes")
     firsts = suffixes.groupBy("opening", "rank").agg(F.min("id").alias("first"))
     # The hashed key makes Spark deal both sides anew, so that it can split a rank with very many documents.
     key = F.xxhash64("opening", "rank")
@@ -168,18 +181,26 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     # Where an opening has several ranks, the first documents' runs are compared one by one.
     several = firsts.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("opening")
     edges = firsts.join(several, "opening").select(F.xxhash64("opening", "rank", "first").alias("edge"))
-    leaders = suffixes.select("id", "version", "opening", "rank", "start", "end",
-                              F.xxhash64("opening", "rank", "id").alias("edge"))
-    chosen = leaders.join(edges, "edge", "left_semi").select(F.col("rank"))
+    leaders = suffixes.select("id", "rank", "before", "after", F.xxhash64("opening", "rank", "id").alias("edge"))
+    chosen = stored(leaders.join(edges, "edge", "left_semi").drop("edge"), "edges")
     ranks = spark.sparkContext.broadcast(key_filter(chosen, "rank"))
+    agreed = (chosen.select("id", F.explode(F.array("before", "after")).alias("side")).groupBy("side")
+              .agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b"))
+    sides = spark.sparkContext.broadcast(key_filter(agreed, "side"))
 
     def single(c: Cover):
         at = np.flatnonzero(may_hold(openings.value, c.opening))
         if len(at):
             at = at[may_hold(ranks.value, c.ranks()[at])]
+        if len(at):
+            before, after = (may_hold(sides.value, side) for side in c.sides(at))
+            at, before, after = (x[before | after] for x in (at, before, after))
         n = c.last[at] - c.first[at] + 1
         start = np.repeat(c.first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        at = np.repeat(at, n)
+        if len(at):
+            near = np.repeat(c.place[at], n) - start <= c.length - GRAM - (c.length - GRAM) // 2
+            agree = np.where(near, np.repeat(after, n), np.repeat(before, n))
+            start, at = start[agree], np.repeat(at, n)[agree]
         return at, [c.hashes(start, start + c.length) ^ c.opening[at] if len(at) else c.opening[at]], [start]
 
     runs = stored(_covered(texts, f"id {kind}, version bigint, run bigint, start bigint", length, single), "runs")
