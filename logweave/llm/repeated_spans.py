@@ -29,7 +29,7 @@ from logweave.llm.columns import quoted, stored
 
 LENGTH = 50             # bytes that must match
 GRAM = 16               # opening bytes of a suffix that pick the cover
-PIECE = 1 << 22         # bytes of text handled at once; below 2**24
+PIECE = 1 << 20         # bytes of text handled at once; below 2**24
 FILTER_BITS = 26
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
