@@ -20,18 +20,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+SCAN_PARTITIONS = "spark.logweave.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before expensive per-row work.
+    """Deal a scan's rows to as many partitions as ``spark.logweave.scanPartitions`` says.
 
     Parsing JSON dominates the cost of every job, and a Parquet file with a
-    single row group is read by a single task.  When the scan has fewer splits
-    than the cluster's default parallelism, rows are dealt round-robin to that
-    many partitions; a large table already has more splits and is left as is.
+    single row group is read by a single task.  For such files, set this to the
+    number of cores.  Without the setting, the scan keeps its own splits and no
+    text is shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def log_lines(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
