@@ -5,10 +5,13 @@ content.  Lines are normalised and hashed, the distinct documents that hold
 each are counted per host, lines above the limit are removed, and a document
 that loses most of its text that way is rejected.
 
-Copies of one text must not make its lines look like furniture.  Documents are
-therefore told apart by a signature, the smallest hash of their word windows,
-which near copies mostly share.  A line counts as shared only if its documents
-have many signatures, both in number and relative to the documents.
+Copies of one text must not make its lines look like furniture, so a family of
+copies counts once.  Each document has a sketch, the smallest hashes of its word
+pairs.  The part of it that two documents have in common estimates how much of
+their text is the same, and only nearly equal ones are copies.  For each frequent
+line, documents that are no copies of each other are picked until they exceed the
+limit.  This goes on in small groups whose picks are then merged, so no line is
+too frequent for one task.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from logweave.session import cut_lineage
 
 WINDOW = 8  # words in a window for the repetition count
 SYMBOLS = "#*$%&|<>"
+SKETCH = 64       # hashes in a document's sketch
+GROUP = 256       # documents of a line that are compared in one go
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class Limits:
     min_words: int = 20
     max_repeat_percent: int = 30
     line_documents: int = 20          # different documents of a host that may share a line
-    line_spread: float = 0.5          # ...and the least signatures per document holding it
+    copy_share: float = 0.85          # share of their word pairs that copies of a text have in common
     max_lost_share: float = 0.5       # share of its characters a document may lose with removed lines
 
 
@@ -97,13 +102,44 @@ def with_text_statistics(docs: DataFrame, text: str, names: list[str], windows:
     return out.withColumn(n_repeat, F.coalesce(repeats, F.lit(0)).cast("bigint")).drop(body, words, lines)
 
 
+def _sketch(words: Column) -> Column:
+    """The smallest hashes of the text's word pairs, each once."""
+    pairs = F.transform(window_hashes(words, 2), lambda h: F.shiftright(h, 32).cast("int"))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+
+
+def _different(sketches: Column, limits: Limits) -> Column:
+    """Sketches of documents that are no copies of each other, at most one more than a line may have."""
+    def copies(a: Column, b: Column) -> Column:
+        return F.size(F.array_intersect(a, b)) >= limits.copy_share * F.greatest(F.size(a), F.size(b))
+
+    def add(picked: Column, new: Column) -> Column:
+        done = (F.size(picked) > limits.line_documents) | F.exists(picked, lambda old: copies(old, new))
+        return F.when(done, picked).otherwise(F.concat(picked, F.array(new)))
+
+    return F.aggregate(F.sort_array(sketches), F.array().cast("array<array<int>>"), add)
+
+
 def shared_lines(pieces: DataFrame, limits: Limits) -> DataFrame:
     """``host, line`` of the lines that more than ``line_documents`` different documents of the host hold."""
-    families = pieces.groupBy("host", "line", "signature").agg(F.sum("first").alias("n"))
-    return (families.groupBy("host", "line").agg(F.count(F.lit(1)).alias("families"), F.sum("n").alias("docs"))
-            .where((F.col("families") > limits.line_documents)
-                   & (F.col("families") >= limits.line_spread * F.col("docs")))
-            .select("host", "line"))
+    frequent = cut_lineage(pieces.groupBy("host", "line").agg(F.sum("first").alias("n"))
+                           .where(F.col("n") > limits.line_documents))
+    most = frequent.agg(F.max("n")).first()[0] or 0
+    # A text's sketch stands in one of its pieces only.
+    held = (pieces.join(frequent, ["host", "line"], "left").where(F.col("n").isNotNull() | F.col("sketch").isNotNull())
+            .groupBy("host", "text_key", "check_key")
+            .agg(F.collect_set(F.when(F.col("n").isNotNull(), F.struct("line", "n"))).alias("lines"), F.max("sketch").alias("sketch"))
+            .select("host", F.col("text_key").alias("at"), F.array("sketch").alias("sketches"), F.inline("lines")))
+    # Groups get fewer from step to step, until each line has one.
+    size = GROUP
+    while True:
+        groups = F.ceil(F.col("n") / size)
+        held = (held.groupBy("host", "line", "n", F.pmod("at", groups).alias("at"))
+                .agg(_different(F.flatten(F.collect_list("sketches")), limits).alias("sketches")))
+        if size >= most:
+            return held.where(F.size("sketches") > limits.line_documents).select("host", "line")
+        held = held.withColumn("at", F.xxhash64("at"))
+        size *= max(2, GROUP // (limits.line_documents + 1))
 
 
 def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
@@ -133,11 +169,12 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
         lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"))))
     first = F.transform(F.col("lines"), lambda x, i: F.struct(
         x["line"].alias("line"), x["chars"].alias("chars"),
-        F.coalesce(F.get(F.col("lines"), i - 1)["line"] != x["line"], F.lit(True)).cast("int").alias("first")))
+        F.coalesce(F.get(F.col("lines"), i - 1)["line"] != x["line"], F.lit(True)).cast("int").alias("first"),
+        F.when(i == 0, F.col("sketch")).alias("sketch")))
     judged = ["host", "text_key", "check_key"]
     pieces = (docs.select(*[c.alias(n) for n, c in zip(judged, keys.values())], body.alias("body"))
-              .select(*judged, F.array_min(window_hashes(words_of(F.col("body")), 2)).alias("signature"), lines.alias("lines"))
-              .select(*judged, "signature", F.inline(first)))
+              .select(*judged, _sketch(words_of(F.col("body"))).alias("sketch"), lines.alias("lines"))
+              .select(*judged, F.inline(first)))
     pieces = cut_lineage(pieces)
     common = shared_lines(pieces, limits)
     found = (pieces.join(common, ["host", "line"]).groupBy(*judged)

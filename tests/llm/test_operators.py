@@ -107,6 +107,25 @@ def test_shared_lines_go_but_copied_articles_stay(spark):
     assert all(got[200 + i].clean_text == article and got[200 + i].kept for i in range(60))
 
 
+def test_shared_lines_go_whatever_else_the_host_holds(spark):
+    pick = random.Random(8)
+    prose = lambda n: " ".join("".join(pick.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    footer, menu, article = prose(6), "\n".join(prose(10) for _ in range(6)), [prose(15) for _ in range(12)]
+    rows = [(i, f"{prose(60)}\n{footer}", "copies") for i in range(40)]
+    # Near copies of one article: each has another word changed.
+    for i in range(400):
+        lines = [x.split() for x in article]
+        lines[i % 12][i % 15] = prose(1)
+        rows.append((1000 + i, "\n".join([*map(" ".join, lines), footer]), "copies"))
+    rows += [(2000 + i, f"{menu}\n{prose(30)}", "menus") for i in range(40)]
+    got = {r.doc_id: r for r in line_frequency.quality_verdicts(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    for i, text, host in rows:
+        if host == "copies":
+            assert got[i].kept and got[i].clean_text == text.removesuffix("\n" + footer)
+        else:
+            assert not got[i].kept and got[i].clean_text == text.split("\n")[-1]
+
+
 def test_bit_sliced_links_match_brute_force():
     pick = np.random.default_rng(1)
     for size in (2, 63, 64, 65, 400):
