@@ -54,7 +54,7 @@ toolbar widget widgets
 SILENT = "script|style|noscript|template|textarea|iframe|svg|math|object|canvas|video|audio"
 TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]{0,9999}+"|'[^']{0,9999}+'|["'])*+)>|<[!?][^>]*+>""",
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>|<[!?][^>]*+>""",
     re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")

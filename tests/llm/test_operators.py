@@ -249,3 +249,11 @@ def test_main_text_leaves_furniture_out():
       <form><p>Your name</p></form><footer>&copy; all of it</footer>"""
     assert main_text.main_blocks(main_text.blocks_of(page)) == article
     assert main_text.main_blocks(main_text.blocks_of("")) == []
+
+
+def test_main_text_goes_on_after_long_and_stray_quotes():
+    text = "This is the text of the article, and it is long enough for the rules to see that it is text."
+    for tag in (f'<img src="data:image/png;base64,{"iVBORw0KGgo" * 9000}">', f"<img alt='{'a > b ' * 9000}'>", '<img alt="5" tall">', '<img alt=5">'):
+        page = f'<p>{text}</p>{tag}<p>{text}</p><a href="x">More</a><p>{text}</p>'
+        assert main_text.main_blocks(main_text.blocks_of(page)).count(text) == 3
+    assert main_text.main_blocks(main_text.blocks_of(f'<p>{text}</p><img alt="never closed><p>{text}</p>')) == [text, text]
