@@ -4,11 +4,13 @@ A page is cut into blocks at block-level tags.  The first pass decides by
 length, link density and the share of stop words.  Short or unclear blocks stay
 open; the second pass gives them the label of the nearest decided block of the
 same part of the page.  Parts that the markup names as menus, notices, adverts,
-forms or comments are never main text.
+forms or comments are not main text, unless the first pass finds the page's text
+there: a name such as "has-sidebar", or a form, may enclose the whole page.
 """
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 from dataclasses import dataclass
@@ -42,7 +44,7 @@ HOLDERS = frozenset("""
 article aside blockquote body dialog div dl fieldset footer form head header li main menu nav ol search section select
 span table td ul
 """.split())
-FURNITURE = frozenset("aside button dialog footer form head menu nav search select".split())
+FURNITURE = frozenset("aside button dialog footer head menu nav search select".split())
 # Words in an element's class, id or role that name page furniture.
 FURNITURE_WORDS = frozenset("""
 ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs captcha comment comments commentlist consent
@@ -60,6 +62,19 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 WORD = re.compile(r"[^\W\d_]+")
 
 SHORT, LINKED, SPOKEN = 12, 0.4, 0.12  # words; share of characters in links; share of stop words
+LARGE, MOST = 100, 10  # words of a part that may be the page's text without a heading; times the text elsewhere
+
+
+@dataclass(eq=False)
+class Named:
+    """A form, or a part of the page that its class, id or role names as furniture."""
+
+    around: Named | None
+    titled: bool = False   # holds an article or a main heading
+    words: int = 0         # in blocks that read like main text
+    own: int = 0           # those of them in no named part inside this one
+    article: bool = False  # some of its own are in an article
+    enclosing: bool = False  # holds the page's text, so its name says nothing
 
 
 @dataclass
@@ -69,6 +84,7 @@ class Block:
     part: int         # the article or other part of the page it belongs to
     article: bool
     furniture: bool
+    named: Named | None = None
     good: bool | None = None
 
 
@@ -80,7 +96,8 @@ def _names_furniture(attributes: str) -> bool:
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks with text, in order.  Unclosed and stray tags are taken as they come."""
     out: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # element, part, in an article, furniture
+    # Element, part, in an article, furniture, innermost named part.
+    stack: list[tuple[str, int, bool, bool, Named | None]] = [("", 0, False, False, None)]
     text: list[str] = []
     linked = parts = in_link = 0
 
@@ -88,8 +105,7 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         whole = " ".join("".join(text).split())
         if whole:
-            _, part, article, furniture = stack[-1]
-            out.append(Block(whole, linked, part, article, furniture))
+            out.append(Block(whole, linked, *stack[-1][1:]))
         text.clear()
         linked = 0
 
@@ -113,36 +129,89 @@ def blocks_of(page: str) -> list[Block]:
         if name in BLOCKS:
             close()
             in_link = 0
+        if name == "h1" and not m[2] and stack[-1][4] and not stack[-1][3]:
+            stack[-1][4].titled = True
         if name not in HOLDERS:
             continue
         if m[2]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == name:
-                    if name == "span" and stack[i][3] and not stack[i - 1][3]:
+                    if name == "span" and stack[i][4] is not stack[i - 1][4]:
                         close()
                     del stack[i:]
                     break
         else:
             if name == "body":
                 del stack[1:]
-            _, part, article, furniture = stack[-1]
+            _, part, article, furniture, named = stack[-1]
             if name in ("article", "main"):
                 parts += 1
                 part, article = parts, True
-            elif name != "body":
-                own = name in FURNITURE or name == "header" and not article or _names_furniture(m[4] or "")
-                if own and name == "span" and not furniture:
+                if name == "main":
+                    furniture, named = False, None
+                elif named and not furniture and not _names_furniture(m[4] or ""):
+                    named.titled = True
+            elif name in FURNITURE or name == "header" and not article:
+                furniture = True
+            elif name == "form" or name != "body" and _names_furniture(m[4] or ""):
+                if name == "span":
                     close()
-                furniture = furniture or own
+                named = Named(named)
             if not (m[4] or "").endswith("/"):
-                stack.append((name, part, article, furniture))
+                stack.append((name, part, article, furniture, named))
     add(page[at:])
     close()
     return out
 
 
+def _find_enclosing(blocks: list[Block], sizes: list[int]) -> None:
+    """Mark the named parts that hold the page's text, from the outside in; ``sizes`` has the words of blocks like main text."""
+    inside: dict[Named | None, list[Named]] = {}
+    seen: set[Named] = set()
+    elsewhere, in_article = 0, False
+    for b, size in zip(blocks, sizes):
+        if b.named is None:
+            elsewhere += size
+            in_article |= b.article and size > 0
+        else:
+            b.named.own += size
+            b.named.article |= b.article and size > 0
+        part = b.named
+        while part and part not in seen:
+            seen.add(part)
+            inside.setdefault(part.around, []).append(part)
+            part = part.around
+    order = [None]
+    for part in order:
+        order += inside.get(part, [])
+    for part in reversed(order[1:]):
+        part.words += part.own
+        if part.around:
+            part.around.words += part.words
+            part.around.titled |= part.titled
+    open_parts: list[tuple[bool, int, int, Named]] = []
+    number = {part: i for i, part in enumerate(order)}
+
+    def look_into(part: Named | None) -> None:
+        for p in inside.get(part, []):
+            heapq.heappush(open_parts, (not p.titled, -p.words, number[p], p))
+
+    look_into(None)
+    while open_parts:
+        part = heapq.heappop(open_parts)[-1]
+        if part.titled:
+            part.enclosing = part.words > elsewhere * (MOST if in_article else 1)
+        else:
+            part.enclosing = not in_article and part.words >= LARGE and part.words > elsewhere * MOST
+        if part.enclosing:
+            elsewhere += part.own
+            in_article |= part.article
+            look_into(part)
+
+
 def main_blocks(blocks: list[Block]) -> list[str]:
     """The blocks that are main text."""
+    sizes = []
     for b in blocks:
         words = [w.lower() for w in WORD.findall(b.text)]
         spoken = sum(w in STOP_WORDS for w in words) / max(1, len(words))
@@ -150,6 +219,11 @@ def main_blocks(blocks: list[Block]) -> list[str]:
             b.good = False
         elif len(words) >= SHORT and spoken >= SPOKEN:
             b.good = True
+        sizes.append(len(words) if b.good else 0)
+    _find_enclosing(blocks, sizes)
+    for b in blocks:
+        if b.named and not b.named.enclosing:
+            b.furniture, b.good = True, False
     # Nearest decided neighbour on either side within the same part; furniture says nothing about an article.
     said = [b.good for b in blocks]
     near: list[list[tuple[int, bool]]] = [[] for _ in blocks]

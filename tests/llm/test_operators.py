@@ -257,3 +257,18 @@ def test_main_text_goes_on_after_long_and_stray_quotes():
         page = f'<p>{text}</p>{tag}<p>{text}</p><a href="x">More</a><p>{text}</p>'
         assert main_text.main_blocks(main_text.blocks_of(page)).count(text) == 3
     assert main_text.main_blocks(main_text.blocks_of(f'<p>{text}</p><img alt="never closed><p>{text}</p>')) == [text, text]
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="has-sidebar">{}</div>', '<form id="page" action="/">{}</form>', '<form><div class="with-sidebar share">{}</div></form>',
+    '<div class="widget"><main>{}</main></div>', "{}"])
+@pytest.mark.parametrize("article", ["<article><p>{}</p></article>", "<div><h1>A heading</h1><p>{}</p></div>"])
+def test_main_text_is_found_inside_named_parts(around, article):
+    # Made-up pages: a short article among notices and long comments, all inside a wrapper.
+    text = "This is the text of the article, and it is long enough for the rules to see that it is text."
+    note = "<div class=cookie-notice><p>We use cookies and that is all there is to say about it, as you know it is the law.</p></div>"
+    comment = "<article class=comment><p>I am a reader and this is what I have to say about the article, which was good.</p></article>"
+    page = note + around.format(article.format(text) + "<div class=sidebar><p>All of the news that you may have missed in the last week is here for you.</p></div>"
+                                + f"<div id=comments>{comment * 3}</div>") + "<footer>The end</footer>"
+    assert [b for b in main_text.main_blocks(main_text.blocks_of(page)) if b != "A heading"] == [text]
+    assert main_text.main_blocks(main_text.blocks_of(f"<nav>Home</nav>{note}")) == []
