@@ -67,8 +67,8 @@ def _held_out(key: Column) -> Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score, bits, trusted``: models learn from two thirds, all documents are scored."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _held_out(F.col("doc_id")))
-    models = char_models.fit_languages(docs.where(~F.col("held_out")))
-    return char_models.score_languages(docs.select("doc_id", "held_out", "text"), models).drop("text")
+    scored = char_models.learn_and_score(docs.withColumn("learn", ~F.col("held_out")), "learn")
+    return scored.drop("learn", "lang")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

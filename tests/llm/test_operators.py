@@ -166,6 +166,27 @@ def test_languages_on_held_out_texts(spark, data_root):
     assert [r.lang_pred for r in got[:3]] == ["und"] * 3 and not got[3].trusted
 
 
+def test_language_models_keep_rare_letter_runs(spark):
+    pick = random.Random(15)
+    words = sorted("".join(chr(0x4E00 + pick.randrange(5000)) for _ in range(5)) for _ in range(160_000))
+    docs = spark.createDataFrame([(" ".join(words[i:i + 4000]), "x") for i in range(0, len(words), 4000)], "text string, lang string")
+    bits = [r.bits for r in char_models.score_languages(docs, char_models.fit_languages(docs)).collect()]
+    assert max(bits) < 1.15 * min(bits)
+
+
+def test_rare_languages_have_limits_too(spark, monkeypatch):
+    common = spark.range(40_000).selectExpr("concat('abba cab ', repeat('bac ', id % 7)) as text", "'a' as lang")
+    docs = common.unionByName(spark.createDataFrame([("xyz zyx xyz", "b")], "text string, lang string"))
+    models = char_models.fit_languages(docs)
+    odd = spark.createDataFrame([("xyz zyx xyz",), ("yyxx zzzz yyyxx",)], "text string")
+    got = {r.text: (r.lang_pred, r.trusted) for r in char_models.score_languages(odd, models).collect()}
+    assert got == {"xyz zyx xyz": ("b", True), "yyxx zzzz yyyxx": ("b", False)}
+    # The same when no word is held by the workers and the table of letter runs is not sent whole.
+    monkeypatch.setattr(char_models, "COMMON_WORDS", 0)
+    monkeypatch.setattr(char_models, "SMALL_TABLE", 0)
+    assert {r.text: (r.lang_pred, r.trusted) for r in char_models.score_languages(odd, models).collect()} == got
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     rows = [(i, "same text " * 20 if i % 3 == 0 else f"text {i} " * (i % 50)) for i in range(3000)]
     got = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id bigint, text string"), 8, ranges=12).collect()
