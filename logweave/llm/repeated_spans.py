@@ -1,7 +1,7 @@
 """Removes byte strings that an earlier document holds already.
 
-Matching strings are found by sorting suffixes, but only those at a cover of
-the text: positions chosen so that every run of ``length`` bytes has one, at
+Matching strings are found by grouping and joining hashes of suffixes' openings,
+without sorting any suffix, and only at a cover of the text: positions chosen so that every run of ``length`` bytes has one, at
 the same place wherever the run occurs.  (Each run is covered by the suffix
 whose first ``GRAM`` bytes have the smallest hash.)  The covered suffixes are
 dealt to buckets by their opening bytes and every bucket is grouped on its own,
