@@ -1,7 +1,7 @@
 """The training-text operators applied to whole tables of a folder.
 
 Each function takes a session and the folder that holds the Parquet tables
-``documents``, ``pages`` and ``benchmark``, and returns one row per document or
+``documents``, ``pages``, ``benchmark`` and ``labels``, and returns one row per document or
 page.  The operators themselves, with their own outputs and parameters, are in
 the modules next to this one.
 """
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (
-    byte_pairs, char_models, decontamination, line_frequency, main_text, pseudonyms, repeated_spans, sharding, simhash,
-    url_rules,
+    byte_pairs, char_models, decontamination, divergence, line_frequency, main_text, pseudonyms, quality_model,
+    repeated_spans, sharding, simhash, url_rules,
 )
 
 PSEUDONYM_KEY = "spark.logweave.pseudonymKey"  # session setting with the secret key of the pseudonyms
@@ -60,13 +60,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
 
 
-def _held_out(key: Column) -> Column:
-    return F.pmod(F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")), F.lit(3)) == 1
+def _held_out(key: Column, folds: int, fold: int) -> Column:
+    return F.pmod(F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")), F.lit(folds)) == fold
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score, bits, trusted``: models learn from two thirds, all documents are scored."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _held_out(F.col("doc_id")))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _held_out(F.col("doc_id"), 3, 1))
     scored = char_models.learn_and_score(docs.withColumn("learn", ~F.col("held_out")), "learn")
     return scored.drop("learn", "lang")
 
@@ -108,3 +108,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_id, url, text, n_chars``: the main text of each page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``: quality of every document, learned from three quarters of the labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", _held_out(F.col("doc_id"), 4, 2))
+    labels = table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id"), 4, 2))
+    scored = quality_model.score_quality(docs, quality_model.learn_quality(docs, labels, "doc_id", "quality"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``lang, source, part, item, value, rank``: how much each source's words differ from other sources and its language."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
