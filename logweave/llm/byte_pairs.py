@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -30,7 +31,11 @@ from logweave.llm.columns import quoted
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The same for ASCII text, where plain character classes do.
 ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
-MEMO_PARTS = 500_000
+# And for text of Western European letters, whose letters and numbers beyond ASCII are these.
+LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
+LATIN_PARTS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^\s\x1c-\x1f{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+")
+MEMO_PARTS = 400_000  # parts and pairs that a worker remembers
+MEMO_LETTERS = 64  # longer parts are rare, and would fill the memory
 PIECE = 1 << 22  # tokens decoded at once
 
 
@@ -41,6 +46,30 @@ def byte_letters() -> dict[str, int]:
     return {**{chr(b): b for b in plain}, **{chr(256 + i): b for i, b in enumerate(other)}}
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+        return True
+    except UnicodeEncodeError:
+        return False
+
+
+class Parts(dict):
+    """Tokens of the parts seen so far; a new part is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        tokens = self.encode(part)
+        if len(part) <= MEMO_LETTERS:
+            if len(self) >= MEMO_PARTS:
+                self.clear()
+            self[part] = tokens
+        return tokens
+
+
 class BytePairs:
     """Encoder and decoder for one vocabulary file."""
 
@@ -69,11 +98,11 @@ class BytePairs:
         for t, i in usable.items():
             self.automaton.add_word(t[::-1].decode("latin-1"), i)
         self.automaton.make_automaton()
-        self.fits_memo: dict[tuple[int, int], bool] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
+        self.fits_memo: dict[int, bool] = {}
+        self.parts = Parts(self.encode_part)
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        lengths = np.fromiter(map(len, self.bytes), np.int64, len(self.bytes))
-        self.offsets = np.r_[0, np.cumsum(lengths)]
+        self.lengths = list(map(len, self.bytes))
+        self.offsets = np.r_[0, np.cumsum(self.lengths)]
         self.blob = np.frombuffer(b"".join(self.bytes), np.uint8)
 
     def fits(self, a: int, b: int) -> bool:
@@ -93,60 +122,65 @@ class BytePairs:
                 # Equal merges happen from left to right, so the right one is undone first and ties with the border.
                 limit, b = down[2] + 1, down[0]
 
+    def may_follow(self, a: int, b: int) -> bool:
+        """:meth:`fits`, remembered."""
+        pair = a << 32 | b
+        found = self.fits_memo.get(pair)
+        if found is None:
+            if len(self.fits_memo) >= MEMO_PARTS:
+                self.fits_memo.clear()
+            found = self.fits_memo[pair] = self.fits(a, b)
+        return found
+
     def encode_part(self, part: str) -> tuple[int, ...]:
         """Tokens of one part of a text, by longest match with steps back."""
         data = part.encode("utf-8", "surrogatepass")
-        size, bytes_, shorter, memo = len(data), self.bytes, self.shorter, self.fits_memo
+        size, lengths, memo = len(data), self.lengths, self.fits_memo
         # Matches with one end come longest first, so taken backwards the longest stays.
         found = list(self.automaton.iter(data[::-1].decode("latin-1")))
         found.reverse()
         longest = dict(found)
+        token = longest[size - 1]
+        tokens, left = [token], size - lengths[token]
+        while left:  # most parts need no step back
+            after = longest[left - 1]
+            if not (memo.get(token << 32 | after) or self.may_follow(token, after)):
+                return self._with_steps_back(size, longest)
+            tokens.append(after)
+            left -= lengths[after]
+            token = after
+        return tuple(tokens)
+
+    def _with_steps_back(self, size: int, longest: dict[int, int]) -> tuple[int, ...]:
+        lengths, shorter = self.lengths, self.shorter
         tokens: list[int] = []
         dead = bytearray(size + 1)  # places from which no way leads to the end
-        at, token = 0, longest.get(size - 1)
+        at, token = 0, longest[size - 1]
         while at < size:
             if token is None:
                 dead[at] = 1
                 token = tokens.pop()
-                at -= len(bytes_[token])
+                at -= lengths[token]
                 token = shorter[token]
                 continue
-            after = at + len(bytes_[token])
-            if not dead[after]:
-                if tokens:
-                    pair = tokens[-1], token
-                    fits = memo.get(pair)
-                    if fits is None:
-                        fits = memo[pair] = self.fits(*pair)
-                if not tokens or fits:
-                    tokens.append(token)
-                    at = after
-                    token = longest.get(size - 1 - at)
-                    continue
-            token = shorter[token]
+            after = at + lengths[token]
+            if not dead[after] and (not tokens or self.may_follow(tokens[-1], token)):
+                tokens.append(token)
+                at = after
+                token = longest.get(size - 1 - at)
+            else:
+                token = shorter[token]
         return tuple(tokens)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text; the names of special tokens in it become those tokens."""
         out: list[int] = []
-        known = self.parts
         for i, piece in enumerate(self.split.split(text) if self.split else [text]):
             if i % 2:
                 out.append(self.special[piece])
                 continue
-            parts = (ASCII_PARTS if piece.isascii() else PARTS).findall(piece)
-            for part in parts:
-                if part not in known:
-                    if len(known) >= MEMO_PARTS:
-                        known.clear()
-                    if len(part) > 64:  # long runs are rare and would fill the memory
-                        break
-                    known[part] = self.encode_part(part)
-            try:
-                out.extend(chain.from_iterable(map(known.__getitem__, parts)))
-            except KeyError:
-                for part in parts:
-                    out.extend(known.get(part) or self.encode_part(part))
+            pattern = ASCII_PARTS if piece.isascii() else LATIN_PARTS if _is_latin(piece) else PARTS
+            out.extend(chain.from_iterable(map(self.parts.__getitem__, pattern.findall(piece))))
         return out
 
     def decode(self, ids: np.ndarray) -> str:

@@ -246,12 +246,16 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch):
         assert got[i].n_spans == sum(j - 1 not in gone for j in gone)
 
 
-def test_tokens_equal_the_tokenizers_library():
+@pytest.mark.parametrize("memo", [10, 400_000])
+def test_tokens_equal_the_tokenizers_library(monkeypatch, memo):
+    monkeypatch.setattr(byte_pairs, "MEMO_PARTS", memo)
     coder = byte_pairs.BytePairs(byte_pairs.read_vocabulary())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pick = random.Random(13)
     letters = [chr(i) for i in range(400)] + list(" \n'stremdl0123abAB") * 8 + ["<|endoftext|>", "中", "😀", "'ll", "　"]
     texts = ["".join(pick.choice(letters) for _ in range(pick.randint(0, 60))) for _ in range(3000)] + ["a" * 3000, " " * 4000, "the" * 999]
+    texts += [" ".join(pick.choice(["x", "Heading", "-" * 80, "a" * pick.randint(65, 5000), "naïve", "été" * 40, "end"]) for _ in range(9)) for _ in range(60)]
+    texts += ["".join(map(chr, range(256))), *(f"a{chr(i)}b {chr(i)}{chr(i)} 1{chr(i)}" for i in range(700))]
     for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
         ids = coder.encode(text)
         assert ids == want.ids
