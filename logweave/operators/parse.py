@@ -63,3 +63,12 @@ def split_valid(lines: DataFrame, text: str = "line", keep: Sequence[str] = ("li
 def valid_events(lines: DataFrame, text: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Typed events of the valid lines only; invalid lines are skipped."""
     return split_valid(lines, text, keep)[0]
+
+
+def typed_or_rejected(lines: DataFrame, keep: Sequence[str], text: str = "line") -> DataFrame:
+    """One row per line: ``keep``, the typed fields, ``reason``, and the text of invalid lines.
+
+    Fields are null where a line breaks a rule other than ``time``."""
+    reason = F.col("reason")
+    readable = with_reason(lines, text).withColumn(PARSED, F.when(reason.isNull() | (reason == "time"), F.col(PARSED)))
+    return typed_fields(readable, [*keep, "reason", F.when(reason.isNotNull(), F.col(text)).alias(text)])

@@ -33,6 +33,14 @@ def visitor_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_visitor_totals(rows: DataFrame) -> DataFrame:
+    """Combines rows of :func:`visitor_totals` over different events into one row per visitor."""
+    return rows.groupBy("id").agg(
+        F.sum("page_views").cast("bigint").alias("page_views"), F.sum("total_bytes").cast("bigint").alias("total_bytes"),
+        F.max("max_bytes").alias("max_bytes"), F.min("min_bytes").alias("min_bytes"),
+    )
+
+
 def require_sizes(events: DataFrame) -> DataFrame:
     """Fail the job when an event has no ``file_size_bytes`` (sums must stay exact)."""
     return events.withColumn(
@@ -329,30 +337,31 @@ def host_error_bursts(events: DataFrame, lookback: int = 60, min_points: int = 3
                       z_limit: float = 3.0) -> DataFrame:
     """Minutes in which an edge server's server errors (5xx) rise far above its own previous hour.
 
-    Events collapse to (host, minute) counts; each host's minutes from its
-    first to its last busy one are filled with zeros; a window per host (one
-    row per minute, however many events) gives the mean and population
-    standard deviation of the previous ``lookback`` minutes.  A minute is a
-    burst when it has at least ``min_errors`` server errors, more than
-    ``mean + z_limit * sd``, and at least ``min_points`` minutes of history."""
-    status = F.col("http_response")
+    A minute is a burst when it has at least ``min_errors`` server errors, more
+    than the mean of the previous ``lookback`` minutes plus ``z_limit`` population
+    standard deviations, and at least ``min_points`` minutes of history.  Minutes
+    without requests count as zeros but are never built: sums over the busy ones
+    give the same mean and deviation.  So an event with a wrong date costs one
+    row.  Minutes are ordered per host and day; the end of each day is carried
+    into the next."""
+    status, span = F.col("http_response"), 60 * int(lookback)
     counts = events.groupBy(host_of("file_name").alias("host"), minute_seconds("event_time").alias("_ws")).agg(
         F.count(F.lit(1)).alias("requests"), F.count(F.when(status.between(500, 599), 1)).alias("server_errors")
     )
-    spans = counts.groupBy("host").agg(F.min("_ws").alias("_lo"), F.max("_ws").alias("_hi"))
-    minutes = spans.select("host", F.explode(F.sequence("_lo", "_hi", F.lit(60))).alias("_ws"))
-    dense = minutes.join(counts, ["host", "_ws"], "left").select(
-        "host", "_ws", F.coalesce("requests", F.lit(0)).alias("requests"),
-        F.coalesce("server_errors", F.lit(0)).alias("server_errors"),
-    )
-    w = Window.partitionBy("host").orderBy("_ws").rangeBetween(-60 * int(lookback), -60)
-    stats = dense.select(
-        "host", "_ws", "requests", "server_errors",
-        F.count(F.lit(1)).over(w).alias("_k"),
-        F.avg("server_errors").over(w).alias("mean"),
-        F.stddev_pop("server_errors").over(w).alias("sd"),
-    )
-    return stats.filter(
-        (F.col("_k") >= int(min_points)) & (F.col("server_errors") >= int(min_errors))
-        & (F.col("server_errors") > F.col("mean") + F.lit(float(z_limit)) * F.col("sd"))
-    ).select("host", utc_label("_ws").alias("window_start"), "requests", "server_errors", "mean", "sd")
+    # The sums keep both uses of the counts alike, so that the events are read once.
+    starts = counts.groupBy("host").agg(F.min("_ws").alias("_lo"), F.sum("requests"), F.sum("server_errors")).select("host", "_lo")
+    day = F.floor(F.col("_ws") / 86400)
+    here = counts.select("*", day.alias("_day"), F.lit(False).alias("_carried"))
+    carried = here.where(F.pmod("_ws", F.lit(86400)) >= 86400 - span).withColumn("_day", F.col("_day") + 1).withColumn("_carried", F.lit(True))
+    w = Window.partitionBy("host", "_day").orderBy("_ws").rangeBetween(-span, -60)
+    errors = F.col("server_errors")
+    past = here.unionByName(carried).select(
+        "*", F.coalesce(F.sum("server_errors").over(w), F.lit(0)).alias("_sum"),
+        F.coalesce(F.sum(errors * errors).over(w), F.lit(0)).alias("_squares"),
+    ).where(~F.col("_carried") & (errors >= int(min_errors))).join(starts, "host")
+    minutes = F.least(F.lit(int(lookback)), F.floor((F.col("_ws") - F.col("_lo")) / 60))
+    total = F.col("_sum")
+    return past.withColumn("_k", minutes).where(F.col("_k") >= max(int(min_points), 1)).select(
+        "host", utc_label("_ws").alias("window_start"), "requests", "server_errors", (total / F.col("_k")).alias("mean"),
+        (F.sqrt(F.col("_k") * F.col("_squares") - total * total) / F.col("_k")).alias("sd"),
+    ).where(errors > F.col("mean") + F.lit(float(z_limit)) * F.col("sd"))

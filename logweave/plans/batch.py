@@ -9,7 +9,7 @@ Two families of input:
 * **strict** jobs (the per-minute and per-visitor reports) fail the whole
   run when any line breaks a record rule, and so append or write nothing;
 * **lenient** jobs read the typed event table, where invalid lines are
-  skipped (and quarantined by :func:`run_load_event_table`).
+  skipped (and quarantined by :func:`logweave.plans.event_store.load_log`).
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def run_traffic_by_minute(spark: SparkSession, input_folder: str, table: str, sc
     prepare(spark)
     lines = tables.read_landed_text(spark, input_folder, pattern)
     report = reports.minute_report(strict_events(lines, keep=("file_name",)))
-    target = sinks.load_schema(schema_file) if schema_file else MINUTE_REPORT_SCHEMA
+    target = sinks.load_schema(spark, schema_file) if schema_file else MINUTE_REPORT_SCHEMA
     out = sinks.conform_to_schema(report, target)
     sinks.append_to_table(out, table, fmt)
     return out
@@ -123,28 +123,10 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events of the valid lines; invalid lines are left out (see :func:`run_load_event_table`)."""
+    """Typed events of the valid lines; invalid lines are left out (see :func:`logweave.plans.event_store.load_log`)."""
     return events(spark, data_dir).select(*EVENT_COLUMNS)
 
 
-def run_load_event_table(spark: SparkSession, lines: DataFrame, events_path: str, quarantine_path: str) -> None:
-    """Daily load: write valid events partitioned by UTC event date and invalid lines
-    (with their reason) to a quarantine table.
-
-    Each load has its own ``load_id`` folder in both tables, named by a digest of
-    its line ids.  Running the same lines again replaces that load; other lines,
-    late ones for an earlier day included, are added to what is there."""
-    prepare(spark)
-    load = lines.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("line_id")), F.lit(0)))).first()[0]
-    good, bad = parse.split_valid(lines)
-    (
-        good.withColumn("event_date", utc_date("event_time"))
-        .write.mode("overwrite").partitionBy("event_date").parquet(f"{events_path}/load_id=x{load}")
-    )
-    bad.select("line_id", "file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(
-        f"{quarantine_path}/load_id=x{load}")
-
-
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid lines with their reason."""
     prepare(spark)

@@ -56,10 +56,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "logweave", *parts, uuid.uuid4().hex])
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` names, and the path as an object of its kind."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in whatever file system it names.  Storage errors are raised, not taken for absence."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+    files, where = file_system(spark, path)
+    return files.exists(where)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -56,15 +56,14 @@ _SIMPLE_TYPES = {
 }
 
 
-def load_schema(path: str) -> T.StructType:
-    """Read a target schema from a JSON file.
+def load_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Read a target schema from a JSON file on any file system that Spark can reach.
 
     Accepts Spark's own schema JSON (``{"type": "struct", "fields": [...]}``),
     or a list of ``{"name": ..., "type": ...}`` columns (optionally under a
     ``"fields"`` key) with warehouse type names such as STRING and INTEGER.
     """
-    with open(path, encoding="utf-8") as fh:
-        spec = json.load(fh)
+    spec = json.loads(spark.read.text(path, wholetext=True).first()[0])
     if isinstance(spec, dict) and spec.get("type") == "struct":
         return T.StructType.fromJson(spec)
     cols = spec["fields"] if isinstance(spec, dict) else spec

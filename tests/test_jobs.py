@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from compare import rows_equal, spark_rows
 from logweave.operators import eventlog, parse, stats, synthetic
-from logweave.plans import analytics, batch, incremental, quality, streams
+from logweave.plans import analytics, batch, event_store, incremental, quality, streams
 from logweave.plans import synthetic as synthetic_plans
 from logweave.session import prepare
 from logweave.sources import sinks, tables
+from logweave.sources.versions import VersionedTables
 from logweave.streaming import messages as msg
 from records import dumps, golden_records, lines_df, record
 
@@ -95,12 +96,12 @@ def test_load_event_table_reruns_replace(spark, scratch_dir, data_root):
     lines = tables.log_lines(spark, f"{data_root}/sf0.001")
     bad = lines_df(spark, ["{broken"]).withColumn("line_id", F.lit(-1).cast("bigint"))  # made-up bad line
     lines = lines.unionByName(bad)
-    ev, qu = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "quarantine")
-    batch.run_load_event_table(spark, lines, ev, qu)
-    batch.run_load_event_table(spark, lines, ev, qu)
+    store = VersionedTables(spark, os.path.join(scratch_dir, "store"))
+    event_store.load_log(store, lines)
+    event_store.load_log(store, lines)
     n_lines = lines.count()
-    assert spark.read.parquet(ev).count() + spark.read.parquet(qu).count() == n_lines
-    assert spark.read.parquet(qu).select("reason").first()[0] == "object"
+    assert store.read("events").count() + store.read("quarantine").count() == n_lines
+    assert store.read("quarantine").select("reason").first()[0] == "object"
 
 
 def test_generated_log_is_valid_and_repeatable(spark, data_root, scratch_dir):

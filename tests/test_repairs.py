@@ -6,8 +6,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.operators import geo, stats, synthetic
-from logweave.plans import batch
+from logweave.operators import geo, reports, stats, synthetic
+from logweave.plans import event_store
+from logweave.sources.versions import VersionedTables
 from logweave.streaming import messages as msg
 from records import record
 
@@ -66,12 +67,30 @@ def test_loading_day_by_day_keeps_late_lines_and_rejects(spark, scratch_dir):
     # Made-up lines: one valid record and one that is none, for each of two days.
     good = json.dumps(record())
     schema = "line_id bigint, file_name string, line_no bigint, line string"
-    events, rejects = f"{scratch_dir}/events", f"{scratch_dir}/rejects"
+    store = VersionedTables(spark, f"{scratch_dir}/store")
     days = [spark.createDataFrame([(d * 10, "f", 1, good), (d * 10 + 1, "f", 2, "not a record")], schema) for d in (1, 2)]
     for day in (*days, days[1]):
-        batch.run_load_event_table(spark, day, events, rejects)
-    assert spark.read.parquet(events).count() == 2
-    assert spark.read.parquet(rejects).count() == 2
+        event_store.load_log(store, day)
+    assert store.read("events").count() == 2
+    assert store.read("quarantine").count() == 2
+
+
+def test_loading_a_grown_log_adds_only_its_new_lines(spark, scratch_dir):
+    schema = "line_id bigint, file_name string, line_no bigint, line string"
+    rows = [(1, "f", 1, json.dumps(record())), (2, "f", 2, "not a record"), (3, "f", 3, json.dumps(record("B")))]
+    store = VersionedTables(spark, f"{scratch_dir}/store")
+    for size in (2, 3, 3):
+        event_store.load_log(store, spark.createDataFrame(rows[:size], schema))
+    assert sorted(r.line_id for r in store.read("events").collect()) == [1, 3]
+    assert [(r.line_id, r.reason) for r in store.read("quarantine").collect()] == [(2, "object")]
+    assert store.read("visitor_report").agg(F.sum("page_views")).first()[0] == 2
+
+
+def test_event_of_the_year_one_costs_the_burst_report_one_row(spark):
+    events = spark.sql("SELECT 'edge/a' AS file_name, 500 AS http_response, timestamp'0001-01-02 00:00:00Z' AS event_time"
+                       " UNION ALL SELECT 'edge/a', 500, timestamp'2026-03-02 10:00:00Z' FROM range(9)")
+    got = [(r.window_start, r.server_errors, r["mean"]) for r in reports.host_error_bursts(events).collect()]
+    assert got == [("2026-03-02T10:00:00", 9, 0.0)]
 
 
 def test_out_of_bounds_range_counts_as_the_other_range(spark):
