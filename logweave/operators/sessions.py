@@ -12,7 +12,9 @@ many tasks as it has chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.timefmt import utc_date, window_start_seconds
@@ -77,13 +79,7 @@ def sessionize(events: DataFrame, tie: str = "line_id", gap_seconds: int = DEFAU
     numbers are joined back to the pages.  Both sides of that join start from
     the same shuffled events, so Spark reads the events once.
     """
-    pages = _piece_pages(_within_chunk(events, tie, gap_seconds, chunk_seconds))
-    pieces = pages.groupBy("id", "_c", "_piece").agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
-    numbers = _numbered_pieces(pieces, gap_seconds).select(
-        F.col("id").alias("_id"), F.col("_c").alias("_chunk"), F.col("_piece").alias("_part"), "session_no")
-    same_piece = (F.col("id").eqNullSafe(F.col("_id")) & (F.col("_c") == F.col("_chunk"))
-                  & (F.col("_piece") == F.col("_part")))
-    sessions = pages.join(numbers, same_piece).groupBy("id", "session_no").agg(
+    sessions = session_pages(events, tie, gap_seconds, chunk_seconds).groupBy("id", "session_no").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("page_views"),
         F.countDistinct("page").alias("pages"),
     )
@@ -96,6 +92,66 @@ def sessionize(events: DataFrame, tie: str = "line_id", gap_seconds: int = DEFAU
     )
 
 
+def _piece_numbers(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    return _numbered_pieces(pieces, gap_seconds).select(
+        F.col("id").alias("_id"), F.col("_c").alias("_chunk"), F.col("_piece").alias("_part"), "session_no")
+
+
+def _same_piece() -> Column:
+    return (F.col("id").eqNullSafe(F.col("_id")) & (F.col("_c") == F.col("_chunk"))
+            & (F.col("_piece") == F.col("_part")))
+
+
+def session_pages(events: DataFrame, tie: str = "line_id", gap_seconds: int = DEFAULT_GAP_SECONDS,
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """The pages of each session: ``id, session_no, page``, once or more each, with the times and number of views of that part."""
+    pages = _piece_pages(_within_chunk(events, tie, gap_seconds, chunk_seconds))
+    pieces = pages.groupBy("id", "_c", "_piece").agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
+    return pages.join(_piece_numbers(pieces, gap_seconds), _same_piece()).select("id", "session_no", "page", "_start", "_end", "_n")
+
+
+def funnel(events: DataFrame, pages: Sequence[str], tie: str = "line_id", gap_seconds: int = DEFAULT_GAP_SECONDS,
+           chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """``step, page, sessions, share``: how many sessions view ``pages`` in this order, other views between them allowed.
+
+    Each piece of a session is reduced to a small table: a session that enters
+    the piece after step ``i`` leaves it after step ``table[i]``.  The tables are
+    chained, first within days and then over the session, so a long session
+    needs no task of its own.  There is a row for every step, also without any
+    session; ``share`` compares with the first step and is null if nobody took it.
+    """
+    steps = len(pages)
+    ordered = _within_chunk(events, tie, gap_seconds, chunk_seconds)
+    pieces = ordered.groupBy("id", "_c", "_piece").agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"))
+
+    # reached[i, j]: the first moment at which a session that entered after step i has taken step j.
+    moment, piece = F.struct("_t", "_tie"), Window.partitionBy("id", "_c", "_piece")
+    views = ordered.where(F.col("page").isin(list(pages))).select("id", "_c", "_piece", "_t", "_tie", "page")
+    for step in range(1, steps + 1):
+        on_page = F.col("page") == pages[step - 1]
+        views = views.select("*", *[
+            F.min(F.when(on_page if start == step - 1 else on_page & (moment > F.col(f"_r{start}_{step - 1}")), moment)).over(piece)
+            .alias(f"_r{start}_{step}") for start in range(step)])
+    left_after = F.array(*[
+        F.coalesce(*[F.when(F.first(f"_r{start}_{step}").isNotNull(), step) for step in range(steps, start, -1)], F.lit(start))
+        for start in range(steps)], F.lit(steps))
+    tables = views.groupBy("id", "_c", "_piece").agg(left_after.alias("_table"))
+    tables = tables.join(_piece_numbers(pieces, gap_seconds), _same_piece())
+
+    def chained(part: Column | str, *keys: Column | str) -> DataFrame:
+        in_order = F.array_sort(F.collect_list(F.struct(part, "_piece", "_table")))
+        whole = F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda start: F.aggregate(
+            in_order, start, lambda at, table: F.element_at(table["_table"], at + 1)))
+        return tables.groupBy("id", "session_no", *keys).agg(whole.alias("_table"))
+
+    tables = chained("_c", F.floor(F.col("_c") / 86400).alias("_day")).withColumn("_piece", F.lit(0))
+    reached = F.element_at("_table", 1)
+    counts = chained("_day").agg(F.array(*[F.count(F.when(reached >= step, 1)) for step in range(1, steps + 1)]).alias("_counts"))
+    named = F.arrays_zip(F.sequence(F.lit(1), F.lit(steps)).alias("step"), F.array(*map(F.lit, pages)).alias("page"), F.col("_counts").alias("sessions"))
+    return counts.select(F.inline(named), "_counts").select(
+        "step", "page", "sessions", (F.col("sessions") / F.nullif(F.col("_counts")[0], F.lit(0))).alias("share"))
+
+
 def page_transitions(events: DataFrame, tie: str = "line_id", gap_seconds: int = DEFAULT_GAP_SECONDS,
                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Counts of direct moves ``from_page -> to_page`` between consecutive events of one session.

@@ -14,10 +14,12 @@ Two families of input:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import parse, reports, sessions
+from logweave.operators import automation, parse, related, reports, sessions
 from logweave.operators.eventlog import append_event_log, event_lines
 from logweave.schema import EVENT_COLUMNS, MINUTE_REPORT_SCHEMA
 from logweave.session import prepare
@@ -260,6 +262,24 @@ def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.page_transitions(reports.with_page(events(spark, data_dir)), tie="line_id")
 
 
+FUNNEL_PAGES = ("/", "/catalog/index.html", "/cart/index.html", "/checkout/done.html")
+
+
+def page_funnel(spark: SparkSession, data_dir: str, pages: Sequence[str] = FUNNEL_PAGES) -> DataFrame:
+    """How many sessions get through a series of pages, and where they drop out."""
+    return sessions.funnel(reports.with_page(events(spark, data_dir)), pages)
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, the five pages most often viewed in the same sessions."""
+    return related.related_pages(sessions.session_pages(reports.with_page(events(spark, data_dir))))
+
+
+def detect_automated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's browsing behaviour, and whether it is a crawler, a probe or a feed reader."""
+    return automation.automated_visitors(automation.browsing_behaviour(reports.with_page(events(spark, data_dir))))
+
+
 def visitor_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-visitor report split by UTC day of event time, over valid events:
     one row per (day, id) with page views and total, largest and smallest size,

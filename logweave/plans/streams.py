@@ -18,7 +18,8 @@ from logweave.schema import EVENT_SCHEMA
 from logweave.session import prepare, work_path
 from logweave.sources import tables
 from logweave.streaming import messages as msg
-from logweave.streaming.generate import event_stream, write_event_stream
+from logweave.streaming import replay
+from logweave.streaming.generate import event_stream, write_events_until
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,16 +134,22 @@ def minute_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def generate_event_stream(spark: SparkSession, data_dir: str, num_events: int = 10000, seed: str | int = 0,
-                          base_time: str = "2026-03-02T00:00:00Z", max_lag_seconds: int = 0) -> DataFrame:
-    """Stream ``num_events`` synthetic events from the visitor pool into a Parquet folder
-    and return what was written."""
+def generate_event_stream(spark: SparkSession, data_dir: str, num_events: int = 10000, rows_per_second: int = 5000,
+                          seed: str | int = 0, base_time: str = "2026-03-02T00:00:00Z", max_lag_seconds: int = 0) -> DataFrame:
+    """Stream ``num_events`` synthetic events at ``rows_per_second`` from the visitor pool into a Parquet folder
+    and return what was written.  For an endless stream, see :func:`logweave.streaming.generate.event_stream`."""
     prepare(spark)
     ck, out = _dirs(spark, "event_stream")
     stream = event_stream(spark, tables.visitor_pool(spark, data_dir), num_events=num_events, seed=seed,
-                          base_time=base_time, max_lag_seconds=max_lag_seconds, rows_per_batch=num_events)
-    write_event_stream(stream, ck, out, available_now=True)
-    return spark.read.parquet(out).select("event_no", "msg_key", "line")
-
+                          base_time=base_time, max_lag_seconds=max_lag_seconds, rows_per_batch=rows_per_second)
+    write_events_until(stream, num_events, rows_per_second, ck, out=out)
+    return spark.read.schema("event_no bigint, msg_key string, line string").parquet(out)
 
 
+def replay_log_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, key, value``: the valid log lines as messages, published to a folder in place of a topic."""
+    prepare(spark)
+    folder = work_path(spark, "topic")
+    replay.publish(replay.line_messages(tables.log_lines(spark, data_dir)), replay.to_folder(folder), slice_seconds=86400)
+    rows = spark.read.schema("line_id bigint, msg_key string, payload string").option("recursiveFileLookup", "true").parquet(folder)
+    return rows.select("line_id", F.col("msg_key").alias("key"), F.col("payload").alias("value"))

@@ -10,6 +10,7 @@ indexed visitor pool.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,31 @@ def event_stream(spark: SparkSession, pool: DataFrame, rows_per_second: int = 10
     return events_for_numbers(numbers, indexed, size, seed, base_time, max_lag_seconds)
 
 
-def write_event_stream(stream: DataFrame, checkpoint: str, out: str, fmt: str = "parquet", available_now: bool = False):
-    """Write the stream to files in ``out``; the checkpoint makes each event number land
-    exactly once, also across restarts.  With ``available_now`` the query handles
-    what its source offers now and stops; otherwise it runs until stopped."""
-    w = stream.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
-    q = w.trigger(availableNow=True).start() if available_now else w.start()
+def write_event_stream(stream: DataFrame, checkpoint: str, out: str | None = None, fmt: str = "parquet", available_now: bool = False,
+                       options: Mapping[str, str] | None = None, every: str = "1 second"):
+    """Write the stream to any sink; the checkpoint makes a restart go on with the next event number.
+
+    With a folder ``out`` the rows are written as files, each event number exactly
+    once.  Without it they go to a message topic as ``key`` and ``value``; ``fmt`` is
+    then ``kafka`` or another message sink, and ``options`` name the topic.  A
+    micro-batch starts ``every`` second.  With ``available_now`` the query handles what
+    its source offers now and stops; otherwise it runs until stopped."""
+    rows = stream if out else stream.select(F.col("msg_key").alias("key"), F.col("line").alias("value"))
+    w = rows.writeStream.format(fmt).options(**(options or {})).option("checkpointLocation", checkpoint)
+    w = w.option("path", out) if out else w
+    q = w.trigger(availableNow=True).start() if available_now else w.trigger(processingTime=every).start()
     if available_now:
         q.awaitTermination()
     return q
+
+
+def write_events_until(stream: DataFrame, num_events: int, rows_per_second: int, checkpoint: str, **sink) -> None:
+    """Run :func:`write_event_stream` at ``rows_per_second`` and stop it once ``num_events`` events are out.
+
+    ``stream`` must give ``rows_per_second`` rows a micro-batch (``rows_per_batch``)."""
+    query = write_event_stream(stream, checkpoint, **sink)
+    batches = -(-num_events // rows_per_second)
+    while not query.awaitTermination(0.2):  # raises the query's error if it failed
+        done = query.lastProgress
+        if done and done["batchId"] + 1 >= batches:
+            query.stop()
