@@ -3,9 +3,11 @@
 Records are ordered by a hash of their text, so equal texts are neighbours
 and normally share a shard.  A sample that favours large records gives the
 quantiles of that order; they cut it into ranges of similar bytes.  A range
-that still holds too much, because one text has very many copies, is
-subdivided by record id.  Inside each piece a running sum gives every record
-its exact place in the whole order, and the place decides its shard.
+that still holds too much is subdivided: copies of one text that fill a range
+by themselves by record id, all other texts by their place in the order.
+Inside each piece a running sum gives every record its exact place in the whole
+order, and the place decides its shard.  So only the texts at the borders of
+two shards, and texts larger than a range, lie in more than one shard.
 """
 
 from __future__ import annotations
@@ -69,13 +71,24 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, key: str = "doc_id", text:
     splitters = weighted_splitters(rows, "place", "size", ranges)
     dealt = rows.withColumn("range", range_number(F.col("place"), splitters))
 
-    # Overfull ranges are cut again, by record id, into pieces of about one range's share.
-    held = dealt.groupBy("range").agg(F.sum("size").alias("held"))
-    share = (held.agg(F.sum("held")).first()[0] or 0) / ranges
-    cuts = held.where(F.col("held") > 2 * share).select(
-        "range", F.ceil(F.col("held") / F.lit(max(share, 1.0))).cast("int").alias("cuts"))
-    pieces = dealt.join(F.broadcast(cuts), "range", "left").withColumn(
-        "cut", F.when(F.col("cuts").isNull(), 0).otherwise(F.pmod(F.xxhash64("id", "size"), F.col("cuts"))))
+    # Texts whose copies hold more than a range's share; there are at most as many as ranges.
+    share = (rows.agg(F.sum("size")).first()[0] or 0) / ranges
+    large = dealt.groupBy("range", "place").agg(F.sum("size").alias("held")).where(F.col("held") > share)
+    large = large.groupBy("range").agg(F.array_sort(F.collect_list("place")).alias("large"))
+    before = F.size(F.filter("large", lambda p: p < F.col("place")))
+    alone = F.array_contains("large", F.col("place"))
+    parted = dealt.join(F.broadcast(large), "range", "left").withColumns({
+        "alone": F.coalesce(alone, F.lit(False)), "part": F.coalesce(2 * before + alone.cast("int"), F.lit(0))}).drop("large")
+
+    # Overfull parts are cut into pieces of about one range's share.
+    held = parted.groupBy("range", "part").agg(
+        F.sum("size").alias("held"), F.min("place").cast("double").alias("low"), F.max("place").cast("double").alias("high"))
+    cuts = held.where(F.col("held") > 2 * share).withColumn("cuts", F.ceil(F.col("held") / F.lit(max(share, 1.0))).cast("int")).drop("held")
+    along = (F.col("place").cast("double") - F.col("low")) / F.greatest(F.col("high") - F.col("low"), F.lit(1.0))
+    cut = (F.when(F.col("cuts").isNull(), 0).when(F.col("alone"), F.pmod(F.xxhash64("id", "size"), F.col("cuts")))
+           .otherwise(F.least(F.floor(along * F.col("cuts")), F.col("cuts") - 1)))
+    # Parts of a range and their cuts in one number, in the order of the texts.
+    pieces = parted.join(F.broadcast(cuts), ["range", "part"], "left").withColumn("cut", F.struct("part", cut.cast("int").alias("cut")))
 
     # Where each piece starts in the whole order: at most a few rows per range, so one window may hold them.
     starts = pieces.groupBy("range", "cut").agg(F.sum("size").alias("held"))
