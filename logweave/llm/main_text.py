@@ -60,6 +60,9 @@ TAG = re.compile(
     re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
+# Scripts written without spaces, of which about two characters make a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+SENTENCE_END = re.compile("[.!?\u2026\u3002\uff01\uff1f\u061f\u06d4\u0964\u1362]")
 
 SHORT, LINKED, SPOKEN = 12, 0.4, 0.12  # words; share of characters in links; share of stop words
 LARGE, MOST = 100, 10  # words of a part that may be the page's text without a heading; times the text elsewhere
@@ -117,8 +120,11 @@ def blocks_of(page: str) -> list[Block]:
             if in_link:
                 linked += len(piece.strip())
 
-    at = 0
-    for m in TAG.finditer(page):
+    # No tag can start after the last ">", so broken ones there are not searched for an end.  An open comment hides the rest.
+    at, last = 0, page.rfind(">") + 1
+    comment = page.find("<!--", last)
+    page = page if comment < 0 else page[:comment]
+    for m in TAG.finditer(page, 0, last):
         add(page[at:m.start()])
         at = m.end()
         name = (m[3] or "").lower()
@@ -210,16 +216,23 @@ def _find_enclosing(blocks: list[Block], sizes: list[int]) -> None:
 
 
 def main_blocks(blocks: list[Block]) -> list[str]:
-    """The blocks that are main text."""
-    sizes = []
+    """The blocks that are main text.
+
+    A page whose longer texts have few stop words on the whole is in a language
+    without a list; sentences take the place of stop words there."""
+    sizes, spoken = [], []
     for b in blocks:
         words = [w.lower() for w in WORD.findall(b.text)]
-        spoken = sum(w in STOP_WORDS for w in words) / max(1, len(words))
         if b.furniture or b.linked > LINKED * len(b.text):
             b.good = False
-        elif len(words) >= SHORT and spoken >= SPOKEN:
-            b.good = True
-        sizes.append(len(words) if b.good else 0)
+        sizes.append(max(len(words), len(UNSPACED.findall(b.text)) // 2))
+        spoken.append(sum(w in STOP_WORDS for w in words))
+    long = [i for i, b in enumerate(blocks) if b.good is None and sizes[i] >= SHORT]
+    foreign = sum(spoken[i] for i in long) < SPOKEN * sum(sizes[i] for i in long)
+    for i in long:
+        if SENTENCE_END.search(blocks[i].text) if foreign else spoken[i] >= SPOKEN * sizes[i]:
+            blocks[i].good = True
+    sizes = [size if b.good else 0 for b, size in zip(blocks, sizes)]
     _find_enclosing(blocks, sizes)
     for b in blocks:
         if b.named and not b.named.enclosing:
