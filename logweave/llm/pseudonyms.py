@@ -138,8 +138,15 @@ def _date(value: str, move: Callable) -> str | None:
 LETTERS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
 
 
+LONGEST, PIECE = 128, 64  # places permuted as one number; longer strings are permuted in pieces
+
+
 def _spelled(value: str, alphabets: list[str], move: Callable, kind: str) -> str:
     """Permute a string whose every place has its own alphabet, as one mixed-radix number."""
+    if len(value) > LONGEST:
+        last = (len(value) // PIECE - 1) * PIECE
+        borders = [*range(0, last + 1, PIECE), len(value)]
+        return "".join(_spelled(value[a:b], alphabets[a:b], move, kind) for a, b in zip(borders, borders[1:]))
     number, count = 0, 1
     for c, letters in zip(value, alphabets):
         number, count = number * len(letters) + letters.index(c), count * len(letters)
@@ -169,8 +176,9 @@ def _secret(value: str, move: Callable) -> str | None:
 
 
 RULES: dict[str, tuple[str, Callable]] = {
-    "email": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])", _secret),
+    # The part before the @ is taken whole from where its run of letters starts, so a long run is read once.
+    "email": (r"(?<![A-Za-z0-9._%+-])[._%+-]*+(?P<value>[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", _email),
+    "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])", _secret),
     "iban": (r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])", _iban),
     "ip": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", _ip),
     "date": (r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?![-/.]?[0-9])", _date),
@@ -198,10 +206,13 @@ def replacer(key: bytes, back: bool = False) -> Callable[[str], tuple[str, int]]
 
     def line(text: str) -> tuple[str, int]:
         taken: list[tuple[int, int, str]] = []
+        used = bytearray(len(text))
         for kind, pattern in PATTERN.items():
             for m in pattern.finditer(text):
-                if all(m.end() <= a or m.start() >= b for a, b, _ in taken) and (new := new_value(kind, m[0])) is not None:
-                    taken.append((m.start(), m.end(), new))
+                a, b = m.span("value" if pattern.groupindex else 0)
+                if used.find(1, a, b) < 0 and (new := new_value(kind, text[a:b])) is not None:
+                    taken.append((a, b, new))
+                    used[a:b] = b"\1" * (b - a)
         out, at = [], 0
         for a, b, new in sorted(taken):
             out += [text[at:a], new]

@@ -8,6 +8,8 @@ the modules next to this one.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's secret key, or a fixed one for trial runs."""
-    return spark.conf.get(PSEUDONYM_KEY, "trial runs only")
+    """The session's secret key.  A session without one gets a random key of its own.
+
+    Its pseudonyms cannot be reversed later, nor linked with those of other sessions."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
