@@ -6,12 +6,13 @@ each are counted per host, lines above the limit are removed, and a document
 that loses most of its text that way is rejected.
 
 Copies of one text must not make its lines look like furniture, so a family of
-copies counts once.  Each document has a sketch, the smallest hashes of its word
-pairs.  The part of it that two documents have in common estimates how much of
-their text is the same, and only nearly equal ones are copies.  For each frequent
-line, documents that are no copies of each other are picked until they exceed the
-limit.  This goes on in small groups whose picks are then merged, so no line is
-too frequent for one task.
+copies counts once.  Each document has a sketch, the smallest hashes of the word
+pairs of its lines, and another of its rare lines alone.  Copies agree in nearly
+all of the first.  So do pages that consist mostly of the same furniture, but
+these have nothing in common in the second.  For each frequent line, documents
+that are no copies of each other are picked until they exceed the limit.  This
+goes on in small groups whose picks are then merged, so no line is too frequent
+for one task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from logweave.session import cut_lineage
 WINDOW = 8  # words in a window for the repetition count
 SYMBOLS = "#*$%&|<>"
 SKETCH = 64       # hashes in a document's sketch
+LINE_SKETCH = 8   # hashes that a line adds to it at least; long lines add one more every so many word pairs
+LINE_STEP = 16
+SKETCHES = "array<struct<whole:array<int>,own:array<int>>>"
 GROUP = 256       # documents of a line that are compared in one go
 
 
@@ -39,6 +43,8 @@ class Limits:
     max_repeat_percent: int = 30
     line_documents: int = 20          # different documents of a host that may share a line
     copy_share: float = 0.85          # share of their word pairs that copies of a text have in common
+    own_share: float = 0.05           # share of its characters from which a document's rare lines count as text of its own
+    own_copy_share: float = 0.3       # share of the word pairs of their rare lines that copies have in common
     max_lost_share: float = 0.5       # share of its characters a document may lose with removed lines
 
 
@@ -102,22 +108,32 @@ def with_text_statistics(docs: DataFrame, text: str, names: list[str], windows:
     return out.withColumn(n_repeat, F.coalesce(repeats, F.lit(0)).cast("bigint")).drop(body, words, lines)
 
 
-def _sketch(words: Column) -> Column:
-    """The smallest hashes of the text's word pairs, each once."""
-    pairs = F.transform(window_hashes(words, 2), lambda h: F.shiftright(h, 32).cast("int"))
-    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+def _line_sketch(line: Column) -> Column:
+    """The smallest hashes of the line's word pairs; of a single word, its own."""
+    pairs = F.transform(window_hashes(words_of(line), 2), lambda h: F.shiftright(h, 32).cast("int"))
+    some = _once(F.array_distinct(pairs), lambda p: F.slice(F.sort_array(p), 1, F.lit(LINE_SKETCH) + F.floor(F.size(p) / LINE_STEP).cast("int")))
+    return _once(some, lambda p: F.when(F.size(p) > 0, p).otherwise(F.array(F.shiftright(F.xxhash64(line), 32).cast("int"))))
+
+
+def _smallest(sketches: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(F.flatten(sketches))), 1, SKETCH)
 
 
 def _different(sketches: Column, limits: Limits) -> Column:
     """Sketches of documents that are no copies of each other, at most one more than a line may have."""
+    def common(a: Column, b: Column, share: float, of: Callable[..., Column]) -> Column:
+        return F.size(F.array_intersect(a, b)) >= share * of(F.size(a), F.size(b), F.lit(1))
+
     def copies(a: Column, b: Column) -> Column:
-        return F.size(F.array_intersect(a, b)) >= limits.copy_share * F.greatest(F.size(a), F.size(b))
+        neither = (F.size(a["own"]) == 0) & (F.size(b["own"]) == 0)
+        alike = neither | common(a["own"], b["own"], limits.own_copy_share, lambda x, y, one: F.greatest(F.least(x, y), one))
+        return common(a["whole"], b["whole"], limits.copy_share, F.greatest) & alike
 
     def add(picked: Column, new: Column) -> Column:
         done = (F.size(picked) > limits.line_documents) | F.exists(picked, lambda old: copies(old, new))
         return F.when(done, picked).otherwise(F.concat(picked, F.array(new)))
 
-    return F.aggregate(F.sort_array(sketches), F.array().cast("array<array<int>>"), add)
+    return F.aggregate(F.sort_array(sketches), F.array().cast(SKETCHES), add)
 
 
 def shared_lines(pieces: DataFrame, limits: Limits) -> DataFrame:
@@ -125,11 +141,14 @@ def shared_lines(pieces: DataFrame, limits: Limits) -> DataFrame:
     frequent = cut_lineage(pieces.groupBy("host", "line").agg(F.sum("first").alias("n"))
                            .where(F.col("n") > limits.line_documents))
     most = frequent.agg(F.max("n")).first()[0] or 0
-    # A text's sketch stands in one of its pieces only.
-    held = (pieces.join(frequent, ["host", "line"], "left").where(F.col("n").isNotNull() | F.col("sketch").isNotNull())
-            .groupBy("host", "text_key", "check_key")
-            .agg(F.collect_set(F.when(F.col("n").isNotNull(), F.struct("line", "n"))).alias("lines"), F.max("sketch").alias("sketch"))
-            .select("host", F.col("text_key").alias("at"), F.array("sketch").alias("sketches"), F.inline("lines")))
+    rare = F.col("n").isNull()
+    own = F.sum(F.when(rare, F.col("chars")).otherwise(0)) >= limits.own_share * F.sum("chars")
+    held = (pieces.join(frequent, ["host", "line"], "left").groupBy("host", "text_key", "check_key")
+            .agg(F.collect_set(F.when(~rare, F.struct("line", "n"))).alias("lines"), F.collect_set("sketch").alias("whole"),
+                 F.collect_set(F.when(rare, F.col("sketch"))).alias("rare"), own.alias("own")).where(F.size("lines") > 0))
+    sketch = F.struct(_smallest(F.col("whole")).alias("whole"),
+                      F.when(F.col("own"), _smallest(F.col("rare"))).otherwise(F.array().cast("array<int>")).alias("own"))
+    held = held.select("host", F.col("text_key").alias("at"), F.array(sketch).alias("sketches"), F.inline("lines"))
     # Groups get fewer from step to step, until each line has one.
     size = GROUP
     while True:
@@ -166,14 +185,14 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
     # A verdict depends on host and text alone, so equal texts of a host are judged once.
     lines = F.array_sort(F.transform(
         F.filter(F.transform(F.split("body", "\n"), _normal), lambda x: x != ""),
-        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"))))
+        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"), _line_sketch(x).alias("sketch"))))
     first = F.transform(F.col("lines"), lambda x, i: F.struct(
         x["line"].alias("line"), x["chars"].alias("chars"),
         F.coalesce(F.get(F.col("lines"), i - 1)["line"] != x["line"], F.lit(True)).cast("int").alias("first"),
-        F.when(i == 0, F.col("sketch")).alias("sketch")))
+        x["sketch"].alias("sketch")))
     judged = ["host", "text_key", "check_key"]
     pieces = (docs.select(*[c.alias(n) for n, c in zip(judged, keys.values())], body.alias("body"))
-              .select(*judged, _sketch(words_of(F.col("body"))).alias("sketch"), lines.alias("lines"))
+              .select(*judged, lines.alias("lines"))
               .select(*judged, F.inline(first)))
     pieces = cut_lineage(pieces)
     common = shared_lines(pieces, limits)
