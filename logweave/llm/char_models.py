@@ -128,6 +128,8 @@ def places_of(common: CommonWords) -> dict[str, int]:
 
 def _scored(docs: DataFrame, words: DataFrame, languages: list[str], text: str, names: list[str]) -> DataFrame:
     """``docs`` plus the columns ``names``: language, score and bits.  ``words`` holds all words of the texts."""
+    if not languages:
+        return docs.withColumns({names[0]: F.lit("und"), names[1]: F.lit(0.0), names[2]: F.lit(None).cast("double")})
     bits = stored(word_bits(words, languages), "words")
     best = bits.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
     known = best["word"].combine_chunks() if len(best) else pa.array([], pa.string())
@@ -184,16 +186,13 @@ def _trusted(limits: dict[str, float], names: list[str]) -> Column:
 
 
 def _learned(words: DataFrame) -> list[str]:
-    languages = sorted(r[0] for r in words.where(F.col("lang").isNotNull()).select("lang").distinct().collect())
-    if not languages:
-        raise ValueError("no labelled documents with letters to learn from")
-    return languages
+    return sorted(r[0] for r in words.where(F.col("lang").isNotNull()).select("lang").distinct().collect())
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Models of all languages in ``lang``, and their limits for rejection, from every labelled document.
 
-    Without labelled documents that have letters, this raises ``ValueError``.
+    Without labelled documents that have letters there are no models, and every text is ``und``.
     """
     labelled = docs.where(quoted(lang).isNotNull()).select(quoted(text).alias("text"), quoted(lang).cast("string").alias("lang"))
     words = stored(word_counts(labelled, F.col("text"), F.col("lang")), "counts")

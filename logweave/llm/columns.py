@@ -38,5 +38,5 @@ def words_of(text: Column) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared work folder and read again; much smaller there than a checkpoint."""
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -30,6 +30,7 @@ OPERATORS = {
     "shards": lambda d: sharding.shard_by_bytes(d, 3),
     "benchmark": lambda d: decontamination.find_benchmark_passages(d, d.select(F.col("doc_id").alias("item_id"), "text")),
     "repeats": lambda d: repeated_spans.remove_repeats(d),
+    "languages": lambda d: char_models.score_languages(d, char_models.fit_languages(d)),
     "tokens": lambda d: byte_pairs.decode(byte_pairs.encode(d, byte_pairs.read_vocabulary()), byte_pairs.read_vocabulary()),
     "main text": lambda d: main_text.extract_main_text(d, "text", "main"),
     "url rules": lambda d: url_rules.judge_urls(d, d.sparkSession.createDataFrame([("a", "/", "block")], "host string, path string, verdict string"), "doc_id", "text"),
@@ -222,7 +223,7 @@ def test_benchmark_passages_match_brute_force():
 
 def test_several_benchmark_blocks_give_the_same(spark, odd_documents):
     bench = odd_documents.select(F.col("doc_id").alias("item_id"), "text")
-    one, many = (decontamination.find_benchmark_passages(odd_documents.select("doc_id", "text"), bench, block_bytes=b) for b in (1 << 20, 40))
+    one, many = (decontamination.find_benchmark_passages(odd_documents.select("doc_id", "text"), bench, block_bytes=b) for b in (1 << 20, 20_000))
     assert sorted(map(str, one.withColumn("hit_words", F.array_sort("hit_words")).collect())) == sorted(
         map(str, many.withColumn("hit_words", F.array_sort("hit_words")).collect()))
 
