@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -34,8 +35,10 @@ ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\r
 # And for text of Western European letters, whose letters and numbers beyond ASCII are these.
 LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
 LATIN_PARTS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^\s\x1c-\x1f{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+")
-MEMO_PARTS = 400_000  # parts and pairs that a worker remembers
+MEMO_PARTS = 200_000  # parts that a worker remembers, in each of two generations
+MEMO_PAIRS = 400_000  # pairs of tokens of which it knows whether they may stand side by side
 MEMO_LETTERS = 64  # longer parts are rare, and would fill the memory
+CHUNK_LETTERS = 1 << 20  # text encoded at once, but for longer single texts
 PIECE = 1 << 22  # tokens decoded at once
 
 
@@ -55,16 +58,19 @@ def _is_latin(text: str) -> bool:
 
 
 class Parts(dict):
-    """Tokens of the parts seen so far; a new part is encoded when it is asked for."""
+    """Tokens of the parts seen lately, as the bytes of 32-bit numbers; a new part is encoded when it is asked for.
+
+    When it is full, the parts become the older generation, and those that are asked for again come back."""
 
     def __init__(self, encode: Callable[[str], tuple[int, ...]]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        tokens = self.encode(part)
+    def __missing__(self, part: str) -> bytes:
+        tokens = self.older.get(part) or array("i", self.encode(part)).tobytes()
         if len(part) <= MEMO_LETTERS:
             if len(self) >= MEMO_PARTS:
+                self.older = dict(self)
                 self.clear()
             self[part] = tokens
         return tokens
@@ -127,7 +133,7 @@ class BytePairs:
         pair = a << 32 | b
         found = self.fits_memo.get(pair)
         if found is None:
-            if len(self.fits_memo) >= MEMO_PARTS:
+            if len(self.fits_memo) >= MEMO_PAIRS:
                 self.fits_memo.clear()
             found = self.fits_memo[pair] = self.fits(a, b)
         return found
@@ -144,45 +150,68 @@ class BytePairs:
         tokens, left = [token], size - lengths[token]
         while left:  # most parts need no step back
             after = longest[left - 1]
-            if not (memo.get(token << 32 | after) or self.may_follow(token, after)):
-                return self._with_steps_back(size, longest)
+            fits = memo.get(token << 32 | after)
+            if not (self.may_follow(token, after) if fits is None else fits):
+                return self._with_steps_back(size, longest, tokens, size - left)
             tokens.append(after)
             left -= lengths[after]
             token = after
         return tuple(tokens)
 
-    def _with_steps_back(self, size: int, longest: dict[int, int]) -> tuple[int, ...]:
-        lengths, shorter = self.lengths, self.shorter
-        tokens: list[int] = []
+    def _with_steps_back(self, size: int, longest: dict[int, int], tokens: list[int], at: int) -> tuple[int, ...]:
+        """Goes on where the longest token at ``at`` does not fit behind ``tokens``."""
+        lengths, shorter, memo = self.lengths, self.shorter, self.fits_memo
         dead = bytearray(size + 1)  # places from which no way leads to the end
-        at, token = 0, longest[size - 1]
+        token, before = shorter[longest[size - 1 - at]], tokens[-1]
         while at < size:
             if token is None:
                 dead[at] = 1
                 token = tokens.pop()
                 at -= lengths[token]
-                token = shorter[token]
+                token, before = shorter[token], tokens[-1] if tokens else None
                 continue
             after = at + lengths[token]
-            if not dead[after] and (not tokens or self.may_follow(tokens[-1], token)):
-                tokens.append(token)
-                at = after
-                token = longest.get(size - 1 - at)
-            else:
-                token = shorter[token]
+            if not dead[after]:
+                fits = before is None or memo.get(before << 32 | token)
+                if fits or fits is None and self.may_follow(before, token):
+                    tokens.append(token)
+                    at, before = after, token
+                    token = longest.get(size - 1 - at)
+                    continue
+            token = shorter[token]
         return tuple(tokens)
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; the names of special tokens in it become those tokens."""
-        out: list[int] = []
-        for i, piece in enumerate(self.split.split(text) if self.split else [text]):
-            if i % 2:
-                out.append(self.special[piece])
-                continue
+    def parts_of(self, text: str) -> list[str]:
+        """The parts that a text is cut into, names of special tokens in it among them."""
+        pieces = self.split.split(text) if self.split else [text]
+        out: list[str] = []
+        for i, piece in enumerate(pieces):
             pattern = ASCII_PARTS if piece.isascii() else LATIN_PARTS if _is_latin(piece) else PARTS
-            out.extend(chain.from_iterable(map(self.parts.__getitem__, pattern.findall(piece))))
+            out += [piece] if i % 2 else pattern.findall(piece)
         return out
 
+    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of several texts one after the other, and how many each has.
+
+        Each different part is looked up once; its tokens are then copied to all its places."""
+        cut = [self.parts_of(t) for t in texts]
+        parts = pa.array(chain.from_iterable(cut), pa.string(), size=sum(map(len, cut))).dictionary_encode()
+        # Texts are cut at the names of special tokens, so no other part can equal one.
+        special = {name: array("i", [i]).tobytes() for name, i in self.special.items()}
+        found = [special.get(p) or self.parts[p] for p in parts.dictionary.to_pylist()]
+        tokens = np.frombuffer(b"".join(found), np.int32)
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = parts.indices.to_numpy()
+        lengths, starts = size[which], (np.cumsum(size) - size)[which]
+        ends = np.cumsum(lengths)
+        ids = tokens[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        borders = np.r_[0, ends][np.cumsum([0, *map(len, cut)])]
+        return ids, np.diff(borders)
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a whole text; the names of special tokens in it become those tokens."""
+        return self.encode_texts([text])[0].tolist()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no valid UTF-8 become replacement characters."""
         done = []
@@ -213,9 +242,16 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         coder = coder_of(shared.value)
-        found = [np.array(coder.encode(t or ""), np.int32) for t in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        found, held, letters = [coder.encode_texts([])], [], 0
+        for text in texts:
+            held.append(text.as_py() or "")
+            letters += len(held[-1])
+            if letters >= CHUNK_LETTERS:
+                found.append(coder.encode_texts(held))
+                held, letters = [], 0
+        found.append(coder.encode_texts(held))
+        offsets = np.cumsum(np.concatenate([[0], *(n for _, n in found)]), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([ids for ids, _ in found])))
 
     return docs.withColumn(ids, encoded(quoted(text)))
 

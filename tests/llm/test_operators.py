@@ -250,6 +250,7 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch):
 @pytest.mark.parametrize("memo", [10, 400_000])
 def test_tokens_equal_the_tokenizers_library(monkeypatch, memo):
     monkeypatch.setattr(byte_pairs, "MEMO_PARTS", memo)
+    monkeypatch.setattr(byte_pairs, "MEMO_PAIRS", memo)
     coder = byte_pairs.BytePairs(byte_pairs.read_vocabulary())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pick = random.Random(13)
