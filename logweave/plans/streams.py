@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from logweave.functions.timefmt import minute_seconds, seconds_to_timestamp, utc_label
 from logweave.plans.batch import events as log_events
-from logweave.schema import EVENT_SCHEMA
+from logweave.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
 from logweave.session import prepare, work_path
 from logweave.sources import tables
 from logweave.streaming import messages as msg
@@ -24,7 +24,7 @@ from logweave.streaming.generate import event_stream, write_events_until
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return msg.message_stream(spark, data_dir, pattern="visit_messages.parquet")
+    return tables.table_stream(spark, data_dir, "visit_messages", MESSAGE_SCHEMA)
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -191,6 +191,20 @@ def test_stream_restart_gives_same_result(spark, data_root, scratch_dir):
     assert ok, diff
 
 
+STREAM_JOBS = [
+    "approx_publish_lag_quantiles",
+]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_stream_job_reads_a_topic_of_several_files(spark, data_root, scratch_dir, job):
+    one_file = f"{data_root}/sf0.001"
+    tables.visit_messages(spark, one_file).repartition(3).write.parquet(f"{scratch_dir}/visit_messages.parquet")
+    wanted = spark_rows(getattr(streams, job)(spark, one_file))
+    ok, diff = rows_equal(spark_rows(getattr(streams, job)(spark, scratch_dir)), wanted)
+    assert wanted and ok, diff
+
+
 def test_stream_sessions_match_batch_sessions_on_messages(spark, data_root):
     prepare(spark)
     data_dir = f"{data_root}/sf0.01"
