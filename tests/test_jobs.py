@@ -194,6 +194,7 @@ def test_stream_restart_gives_same_result(spark, data_root, scratch_dir):
 STREAM_JOBS = [
     "approx_publish_lag_quantiles",
     "stream_archive_raw",
+    "stream_quarantine_report",
 ]
 
 
