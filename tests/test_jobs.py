@@ -196,6 +196,7 @@ STREAM_JOBS = [
     "stream_archive_raw",
     "stream_quarantine_report",
     "stream_traffic_by_minute",
+    "stream_traffic_by_visitor",
 ]
 
 
