@@ -197,6 +197,7 @@ STREAM_JOBS = [
     "stream_quarantine_report",
     "stream_traffic_by_minute",
     "stream_traffic_by_visitor",
+    "stream_visitor_sessions",
 ]
 
 
