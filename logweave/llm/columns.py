@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.session import work_path
+from logweave.session import file_system, work_path
 
 # White space as the word rules define it: space and the control characters tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -40,3 +43,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def stored_briefly(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a table that is removed at the end of the block."""
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    try:
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        files, where = file_system(df.sparkSession, path)
+        files.delete(where, True)
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Jobs within drop their shuffle files when they end, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

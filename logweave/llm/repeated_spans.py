@@ -19,18 +19,19 @@ through, and the joins behind it decide.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import quoted, stored
+from logweave.llm.columns import quoted, shuffles_dropped, stored, stored_briefly
 
 LENGTH = 50             # bytes that must match
 GRAM = 16               # opening bytes of a suffix that pick the cover
 PIECE = 1 << 20         # bytes of text handled at once; below 2**24
-FILTER_BITS = 26
+FILTER_BITS = 26, 29    # least and most bits of a filter, as powers of two; the most take 64 MB of memory
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
@@ -70,10 +71,11 @@ class Cover:
         self.text, self.opening = text[self.first], grams[place[new]]
         self.place = place[new]
 
-    def ranks(self) -> np.ndarray:
+    def ranks(self, at: np.ndarray) -> np.ndarray:
         """Equal for suffixes whose runs all agree: a hash of everything from the first run to the end of the last."""
-        shape = (self.last - self.first) << 8 | (self.place - self.first)
-        return _mixed(self.hashes(self.first, self.last + self.length) ^ _mixed(shape.astype(np.uint64)))
+        first, last = self.first[at], self.last[at]
+        shape = (last - first) << 8 | (self.place[at] - first)
+        return _mixed(self.hashes(first, last + self.length) ^ _mixed(shape.astype(np.uint64)))
 
     def sides(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the opening with half a run's other bytes before it, and with as many after it.
@@ -118,12 +120,15 @@ def _laid(parts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _covered(texts: DataFrame, schema: str, length: int, rows_of: Callable) -> DataFrame:
-    """Runs ``rows_of(cover)`` on ``id, version, text`` rows; it gives each new row's cover number, columns and start."""
+    """Runs ``rows_of(cover, owners)`` on ``id, version, text, owner`` rows; it gives each new row's cover number, columns and places.
+
+    ``owner`` is a hash of the id; ``owners`` has it for each text of the cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            owners = batch.column(3).to_numpy().view(np.uint64)
             for data, ends, rows, starts in _pieces(batch.column(2), length):
                 cover = Cover(data, ends, length)
-                number, columns, places = rows_of(cover)
+                number, columns, places = rows_of(cover, owners[rows])
                 text = cover.text[number]
                 shift = starts[text] - np.r_[0, ends[:-1]][text]
                 own = pa.array(rows[text])
@@ -135,12 +140,18 @@ def _covered(texts: DataFrame, schema: str, length: int, rows_of: Callable) -> D
     return texts.mapInArrow(run, schema)
 
 
-def key_filter(rows: DataFrame, key: str) -> np.ndarray:
-    """A bit for each value of a bigint hash, by its lowest bits: ``2 ** FILTER_BITS`` bits whatever the table's size."""
-    word = F.shiftright(key, 6).bitwiseAND((1 << (FILTER_BITS - 6)) - 1)
+def filter_bits(texts: DataFrame) -> int:
+    """Bits for filters over these texts, as a power of two: about one for eight bytes of text, within ``FILTER_BITS``."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    return min(max((size // 8).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+
+
+def key_filter(rows: DataFrame, key: str, size: int = FILTER_BITS[0]) -> np.ndarray:
+    """A bit for each value of a bigint hash, by its lowest bits: ``2 ** size`` bits whatever the number of rows."""
+    word = F.shiftright(key, 6).bitwiseAND((1 << (size - 6)) - 1)
     bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
     found = rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bits = np.zeros(1 << (size - 6), np.uint64)
     bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
@@ -151,66 +162,87 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``id, version, start, end`` of byte spans that a smaller id holds too, from ``id, version, text`` (binary) rows."""
+    """``id, version, spans``: byte spans that a smaller id holds too, from ``id, version, text`` (binary) rows.
+
+    A document has up to two rows, and its spans may overlap."""
     spark = texts.sparkSession
     kind = texts.schema["id"].dataType.simpleString()
-    texts = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
+    texts = (texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
+             .select("id", "version", "text", F.xxhash64("id").alias("owner")))
+
+    size = filter_bits(texts)
 
     # Openings that two documents or more have.
     everywhere = _covered(texts, f"id {kind}, version bigint, opening bigint", length,
-                          lambda c: (np.arange(len(c.first)), [c.opening], []))
+                          lambda c, owner: (np.arange(len(c.first)), [c.opening], []))
     shared = (everywhere.groupBy("opening").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .where("a < b").select("opening"))
-    openings = spark.sparkContext.broadcast(key_filter(shared, "opening"))
+    openings = spark.sparkContext.broadcast(key_filter(shared, "opening", size))
 
     # Their suffixes with ranks.  All but the first document of a rank lose the whole stretch.
-    def ranked(c: Cover):
+    def ranked(c: Cover, owner: np.ndarray):
         at = np.flatnonzero(may_hold(openings.value, c.opening))
-        hashed = [c.ranks()[at], *c.sides(at)] if len(at) else [c.opening[at]] * 3
+        hashed = [c.ranks(at), *c.sides(at)] if len(at) else [c.opening[at]] * 3
         return at, [c.opening[at], *hashed], [c.first[at], c.last[at] + c.length]
 
-    suffixes = stored(_covered(
+    found = _covered(
         texts, f"id {kind}, version bigint, opening bigint, rank bigint, before bigint, after bigint, start bigint, end bigint",
-        length, ranked), "suffixes")
-    firsts = suffixes.groupBy("opening", "rank").agg(F.min("id").alias("first"))
-    # The hashed key makes Spark deal both sides anew, so that it can split a rank with very many documents.
-    key = F.xxhash64("opening", "rank")
-    settled = (suffixes.withColumn("key", key).join(firsts.select(key.alias("key"), "first"), "key")
-               .where(F.col("id") > F.col("first")).select("id", "version", "start", "end"))
-
-    # Where an opening has several ranks, the first documents' runs are compared one by one.
-    several = firsts.groupBy("opening").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("opening")
-    edges = firsts.join(several, "opening").select(F.xxhash64("opening", "rank", "first").alias("edge"))
-    leaders = suffixes.select("id", "rank", "before", "after", F.xxhash64("opening", "rank", "id").alias("edge"))
-    chosen = stored(leaders.join(edges, "edge", "left_semi").drop("edge"), "edges")
-    ranks = spark.sparkContext.broadcast(key_filter(chosen, "rank"))
-    agreed = (chosen.select("id", F.explode(F.array("before", "after")).alias("side")).groupBy("side")
-              .agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b"))
-    sides = spark.sparkContext.broadcast(key_filter(agreed, "side"))
-
-    def single(c: Cover):
-        at = np.flatnonzero(may_hold(openings.value, c.opening))
-        if len(at):
-            at = at[may_hold(ranks.value, c.ranks()[at])]
-        if len(at):
-            before, after = (may_hold(sides.value, side) for side in c.sides(at))
-            at, before, after = (x[before | after] for x in (at, before, after))
-        n = c.last[at] - c.first[at] + 1
-        start = np.repeat(c.first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        if len(at):
-            near = np.repeat(c.place[at], n) - start <= c.length - GRAM - (c.length - GRAM) // 2
-            agree = np.where(near, np.repeat(after, n), np.repeat(before, n))
-            start, at = start[agree], np.repeat(at, n)[agree]
-        return at, [c.hashes(start, start + c.length) ^ c.opening[at] if len(at) else c.opening[at]], [start]
-
-    runs = stored(_covered(texts, f"id {kind}, version bigint, run bigint, start bigint", length, single), "runs")
-    first = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    compared = (runs.withColumn("key", F.xxhash64("run")).join(first.select(F.xxhash64("run").alias("key"), "first"), "key")
-                .where(F.col("id") > F.col("first"))
-                .select("id", "version", "start", (F.col("start") + length).alias("end")))
+        length, ranked)
+    with ExitStack() as working:
+        with stored_briefly(found, "suffixes") as suffixes:
+            # Wherever a side matters, all suffixes of the rank agree on it.
+            firsts = working.enter_context(stored_briefly(suffixes.groupBy("opening", "rank").agg(
+                F.min("id").alias("first"), F.max("id").alias("last"), F.min("before").alias("before"),
+                F.min("after").alias("after")), "firsts"))
+            # The hashed key makes Spark deal both sides anew, so that it can split a rank with very many documents.
+            key = F.xxhash64("opening", "rank")
+            several = firsts.where("first < last").select(key.alias("key"), "first")
+            settled = _joined(suffixes.withColumn("key", key).join(several, "key").where(F.col("id") > F.col("first")), "settled")
+
+        # Where an opening has several ranks, the first documents' runs are compared one by one.
+        agreed = (firsts.select("first", F.explode(F.array("before", "after")).alias("side")).groupBy("side")
+                  .agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b"))
+        sides = spark.sparkContext.broadcast(key_filter(agreed, "side", size))
+        leaders = spark.sparkContext.broadcast(key_filter(
+            firsts.select(F.col("rank").bitwiseXOR(F.xxhash64("first")).alias("leader")), "leader", size))
+
+        def single(c: Cover, owner: np.ndarray):
+            at = np.flatnonzero(may_hold(openings.value, c.opening))
+            if len(at):
+                at = at[may_hold(leaders.value, c.ranks(at) ^ owner[c.text[at]])]
+            if len(at):
+                before, after = (may_hold(sides.value, side) for side in c.sides(at))
+                at, before, after = (x[before | after] for x in (at, before, after))
+            n = c.last[at] - c.first[at] + 1
+            start = np.repeat(c.first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            if len(at):
+                near = np.repeat(c.place[at], n) - start <= c.length - GRAM - (c.length - GRAM) // 2
+                agree = np.where(near, np.repeat(after, n), np.repeat(before, n))
+                start, at = start[agree], np.repeat(at, n)[agree]
+            return at, [c.hashes(start, start + c.length) ^ c.opening[at] if len(at) else c.opening[at]], [start]
+
+        runs = working.enter_context(stored_briefly(
+            _covered(texts, f"id {kind}, version bigint, run bigint, start bigint", length, single), "runs"))
+        first = working.enter_context(stored_briefly(
+            runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "shared_runs"))
+        held = spark.sparkContext.broadcast(key_filter(first, "run", size))
+
+        @F.arrow_udf("boolean")
+        def may_be_shared(run: pa.Array) -> pa.Array:
+            return pa.array(may_hold(held.value, run.to_numpy().view(np.uint64)))
+
+        compared = _joined(
+            runs.where(may_be_shared("run")).withColumn("key", F.xxhash64("run"))
+            .join(first.select(F.xxhash64("run").alias("key"), "first"), "key")
+            .where(F.col("id") > F.col("first")).withColumn("end", F.col("start") + length), "compared")
     return settled.unionByName(compared)
 
 
+def _joined(rows: DataFrame, name: str) -> DataFrame:
+    """One row for each document of ``id, version, start, end`` rows: ``id, version, spans``, stored."""
+    return stored(rows.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")), name)
+
+
 def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     """What is left of ``data``, how many bytes went, and in how many unbroken stretches."""
     kept, at, stretches, gone = [], 0, 0, 0
@@ -235,9 +267,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """
     texts = docs.select(quoted(key).alias("id"), F.coalesce(quoted(text), F.lit("")).cast("binary").alias("text"))
     texts = texts.select("id", F.xxhash64("text").alias("version"), "text")
-    spans = stored(repeated_spans(texts, length).groupBy("id", "version")
-                   .agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.xxhash64("id", "version").alias("own")), "spans")
-    touched = docs.sparkSession.sparkContext.broadcast(key_filter(spans, "own"))
+    with shuffles_dropped(docs.sparkSession):
+        spans = stored(repeated_spans(texts, length).groupBy("id", "version")
+                       .agg(F.flatten(F.collect_list("spans")).alias("spans"), F.xxhash64("id", "version").alias("own")), "spans")
+        touched = docs.sparkSession.sparkContext.broadcast(key_filter(spans, "own"))
 
     @F.arrow_udf("boolean")
     def may_have_spans(own: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from logweave.llm import char_models, line_frequency, main_text, pseudonyms, queries, sharding
+from logweave.llm import char_models, line_frequency, main_text, pseudonyms, queries, repeated_spans, sharding
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -76,3 +76,21 @@ def test_articles_in_any_language_are_found_next_to_links(sentences):
     links = "<ul>" + "".join(f"<li><a href='/{i}'>{sentences[:20]}</a></li>" for i in range(15)) + "</ul>"
     page = f"{links}<div><h2>{sentences[:15]}</h2><p>{sentences}</p><p>{sentences[::-1]}</p><p>{sentences}</p></div>{links}"
     assert main_text.main_blocks(main_text.blocks_of(page))[-3:] == [sentences, sentences[::-1], sentences]
+
+
+def test_copies_of_a_text_leave_no_more_to_compare(spark, monkeypatch):
+    rng = random.Random(4)
+    made_up = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, one, other = made_up(400), made_up(300), made_up(300)
+    written, covered = [], repeated_spans._covered
+    monkeypatch.setattr(repeated_spans, "_covered", lambda *given: written.append(covered(*given).persist()) or written[-1])
+
+    def runs_with(copies: int) -> int:
+        written.clear()
+        docs = [(0, one + passage + one)] + [(i + 1, other + passage + other) for i in range(copies)]
+        rows = repeated_spans.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.n_removed for r in rows if r.doc_id > 1} == {i: 1000 for i in range(2, copies + 1)}
+        assert {r.doc_id: r.n_removed for r in rows if r.doc_id < 2}[1] >= 400
+        return written[-1].count()
+
+    assert runs_with(30) == runs_with(1) > 0
