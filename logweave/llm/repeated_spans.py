@@ -243,6 +243,14 @@ def _joined(rows: DataFrame, name: str) -> DataFrame:
     return stored(rows.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")), name)
 
 
+def merged(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap joined."""
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.r_[True, start[1:] > end[:-1]]) if len(start) else order
+    return list(zip(start[new].tolist(), end[np.r_[new[1:], len(end)] - 1].tolist())) if len(new) else []
+
+
 def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
     """What is left of ``data``, how many bytes went, and in how many unbroken stretches."""
     kept, at, stretches, gone = [], 0, 0, 0
@@ -278,7 +286,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     @F.arrow_udf("struct<kept:binary,gone:bigint,stretches:bigint>")
     def cut(data: pa.Array, found: pa.Array) -> pa.Array:
-        done = [cut_spans(d, [(s["start"], s["end"]) for s in f or ()]) for d, f in zip(data.to_pylist(), found.to_pylist())]
+        at, (start, end) = found.offsets.to_numpy(), (found.values.field(n).to_numpy() for n in ("start", "end"))
+        done = [cut_spans(d.as_py(), merged(start[a:b], end[a:b])) for d, a, b in zip(data, at, at[1:])]
         return pa.StructArray.from_arrays([pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.int64()),
                                            pa.array([d[2] for d in done], pa.int64())], ["kept", "gone", "stretches"])
 
