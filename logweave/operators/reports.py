@@ -21,6 +21,7 @@ from logweave.functions.timefmt import (
     window_start_seconds,
 )
 from logweave.functions.web import host_of, page_of
+from logweave.session import stored
 
 
 def visitor_totals(events: DataFrame) -> DataFrame:
@@ -167,10 +168,9 @@ def dense_minute_counts(events: DataFrame) -> DataFrame:
     The span is generated with ``sequence`` per *day* of the span (one row per
     day, exploded on the executors), so no single task builds the whole range.
     """
-    counts = minute_counts(events)
-    # The sum keeps the count column alive in this branch, so both uses of
-    # ``counts`` plan identically and share one exchange (one read of the events).
-    bounds = counts.agg(F.min("_ws").alias("lo"), F.max("_ws").alias("hi"), F.sum("page_views").alias("_total"))
+    # Several steps use the counts, each with filters of its own.  Written out first, they cost one read of the events.
+    counts = stored(minute_counts(events), "minute_counts")
+    bounds = counts.agg(F.min("_ws").alias("lo"), F.max("_ws").alias("hi"))
     days = bounds.select(
         "lo", "hi",
         F.explode(F.sequence(F.col("lo") - F.pmod("lo", F.lit(86400)), F.col("hi"), F.lit(86400))).alias("_day"),

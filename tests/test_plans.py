@@ -23,3 +23,8 @@ def test_event_reports_parse_once_and_prune(spark, data_root):
 def test_visitor_report_has_partial_aggregation(spark, data_root):
     plan = _plan(batch.traffic_by_visitor(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_minute_series_reads_the_log_once(spark, data_root):
+    for report in (batch.minute_traffic_anomalies, batch.dense_minute_traffic):
+        assert _plan(report(spark, f"{data_root}/sf0.001")).count("parseJson") <= 1
