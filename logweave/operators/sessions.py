@@ -98,7 +98,8 @@ def _piece_numbers(pieces: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _same_piece() -> Column:
-    return (F.col("id").eqNullSafe(F.col("_id")) & (F.col("_c") == F.col("_chunk"))
+    # A plain comparison of the chunks would filter the events of one side only, and they would be read once for each side.
+    return (F.col("id").eqNullSafe(F.col("_id")) & F.col("_c").eqNullSafe(F.col("_chunk"))
             & (F.col("_piece") == F.col("_part")))
 
 

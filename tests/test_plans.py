@@ -1,5 +1,6 @@
 """Physical-plan properties: one parse per line, no Python in the loop, pruned scans."""
 
+from logweave.operators import reports, sessions
 from logweave.plans import batch
 
 
@@ -28,3 +29,11 @@ def test_visitor_report_has_partial_aggregation(spark, data_root):
 def test_minute_series_reads_the_log_once(spark, data_root):
     for report in (batch.minute_traffic_anomalies, batch.dense_minute_traffic):
         assert _plan(report(spark, f"{data_root}/sf0.001")).count("parseJson") <= 1
+
+
+def test_session_pages_read_the_events_once(spark, data_root):
+    pages = sessions.session_pages(reports.with_page(batch.events(spark, f"{data_root}/sf0.001"))).where("page IS NOT NULL")
+    pages = pages.select("id", "session_no", "page").distinct()
+    assert pages.collect()
+    ran = _plan(pages).split("Initial Plan")[0]
+    assert ran.count("parseJson") == 1
