@@ -202,19 +202,20 @@ def cumulative_views_by_day(events: DataFrame) -> DataFrame:
 def sliding_window_page_views(events: DataFrame, width_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
     """Page views and distinct visitors per sliding window.
 
-    Events are first reduced to one row per (minute, visitor) with its count,
-    and only those rows are fanned out to the ``width/slide`` windows that
-    contain them, so the fan-out multiplies distinct visitor-minutes, not events.
+    Events are first reduced to one row per (slide, visitor) with its count, and
+    each row adds to the ``width/slide`` windows that contain it.  A visitor
+    counts in those windows that do not hold its previous slide, so tasks keep
+    two sums per window and no visitor ids.
     """
-    per = events.groupBy(window_start_seconds("event_time", slide_seconds).alias("_s"), "id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    steps = int(width_seconds) // int(slide_seconds)
-    fanned = per.select(
-        "id", "_n", F.explode(F.sequence(F.col("_s") - F.lit((steps - 1) * int(slide_seconds)), F.col("_s"), F.lit(int(slide_seconds)))).alias("_ws")
+    slide, steps = int(slide_seconds), int(width_seconds) // int(slide_seconds)
+    per = events.groupBy(window_start_seconds("event_time", slide).alias("_s"), "id").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.lag("_s").over(Window.partitionBy("id").orderBy("_s"))
+    fanned = per.withColumn("_before", before).select(
+        "id", "_n", "_before", F.explode(F.sequence(F.col("_s") - F.lit((steps - 1) * slide), F.col("_s"), F.lit(slide))).alias("_ws")
     )
+    first = F.col("id").isNotNull() & (F.col("_before").isNull() | (F.col("_before") < F.col("_ws")))
     return fanned.groupBy("_ws").agg(
-        F.sum("_n").alias("page_views"), F.countDistinct("id").alias("visitors")
+        F.sum("_n").alias("page_views"), F.count(F.when(first, 1)).alias("visitors")
     ).select(
         utc_label("_ws").alias("window_start"),
         utc_label(F.col("_ws") + F.lit(int(width_seconds))).alias("window_end"),

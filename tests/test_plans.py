@@ -1,5 +1,9 @@
 """Physical-plan properties: one parse per line, no Python in the loop, pruned scans."""
 
+import re
+
+from pyspark.sql import functions as F
+
 from logweave.operators import reports, sessions
 from logweave.plans import batch
 
@@ -37,3 +41,11 @@ def test_session_pages_read_the_events_once(spark, data_root):
     assert pages.collect()
     ran = _plan(pages).split("Initial Plan")[0]
     assert ran.count("parseJson") == 1
+
+
+def test_sliding_windows_keep_sums_and_no_visitors(spark):
+    views = [("a", 0), ("a", 60), ("a", 61), ("a", 420), ("b", 60), (None, 60)]
+    events = spark.createDataFrame(views, "id string, at long").select("id", F.timestamp_seconds("at").alias("event_time"))
+    found = reports.sliding_window_page_views(events, 180, 60)
+    assert not re.search(r"keys=\[_ws#\d+L?, id#", _plan(found))
+    assert [tuple(r)[2:] for r in found.orderBy("window_start").collect()] == [(1, 1), (5, 2), (5, 2), (4, 2), (1, 1), (1, 1), (1, 1)]
