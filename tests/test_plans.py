@@ -2,10 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from logweave.operators import reports, sessions
-from logweave.plans import batch
+from logweave.operators import models, reports, sessions
+from logweave.plans import analytics, batch
 
 
 def _plan(df) -> str:
@@ -49,3 +50,12 @@ def test_sliding_windows_keep_sums_and_no_visitors(spark):
     found = reports.sliding_window_page_views(events, 180, 60)
     assert not re.search(r"keys=\[_ws#\d+L?, id#", _plan(found))
     assert [tuple(r)[2:] for r in found.orderBy("window_start").collect()] == [(1, 1), (5, 2), (5, 2), (4, 2), (1, 1), (1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize("job", [analytics.visitor_segments])
+def test_visitor_models_read_the_log_once(spark, data_root, monkeypatch, job):
+    plans = []
+    keep = models.cut_lineage
+    monkeypatch.setattr(models, "cut_lineage", lambda df: plans.append(_plan(df)) or keep(df))
+    job(spark, f"{data_root}/sf0.001")
+    assert [p.count("parseJson") for p in plans] == [1]
