@@ -52,7 +52,7 @@ def test_sliding_windows_keep_sums_and_no_visitors(spark):
     assert [tuple(r)[2:] for r in found.orderBy("window_start").collect()] == [(1, 1), (5, 2), (5, 2), (4, 2), (1, 1), (1, 1), (1, 1)]
 
 
-@pytest.mark.parametrize("job", [analytics.visitor_segments])
+@pytest.mark.parametrize("job", [analytics.visitor_segments, analytics.marketing_opt_in_model])
 def test_visitor_models_read_the_log_once(spark, data_root, monkeypatch, job):
     plans = []
     keep = models.cut_lineage
