@@ -72,6 +72,11 @@ def test_text_after_object_is_rejected(spark):
     assert reasons(spark, [good + " x", good + "]", good + " ] x}", good + "}", good + good, good + " ,{}"]) == ["object"] * 6
 
 
+def test_brace_within_a_text_does_not_end_the_record(spark):
+    good = dumps(record(user_agent="a } b"))
+    assert reasons(spark, [good, good + " ", good + " x", good + "}"]) == [None, None, "object", "object"]
+
+
 def test_surrounding_white_space_is_allowed(spark):
     assert reasons(spark, ["  " + dumps(record()) + " \t"]) == [None]
 
