@@ -36,13 +36,16 @@ def publish(messages: DataFrame, write: Callable[[DataFrame, int], None], partit
     stored = spark.read.schema("line_id bigint, key string, value string, event_time timestamp, slice bigint").parquet(work)
     partition = F.pmod(F.xxhash64("key"), F.lit(int(partitions))).cast("int").alias("partition")
     place = F.row_number().over(Window.partitionBy("partition").orderBy("event_time", "line_id"))
-    before = dict.fromkeys(range(partitions), 0)
-    for first in [r[0] for r in stored.select("slice").distinct().orderBy("slice").collect()]:
+    before, sizes = dict.fromkeys(range(partitions), 0), {}
+    for first, number, size in stored.groupBy("slice", partition).count().collect():
+        sizes.setdefault(first, {})[number] = size
+    for first in sorted(sizes):
         rows = stored.where(F.col("slice") == first).select(partition, "line_id", "key", "value", "event_time")
         offset = F.element_at(F.create_map(*[F.lit(x) for p in before.items() for x in p]), F.col("partition")) + place - 1
-        write(rows.withColumn("offset", offset.cast("bigint")).sortWithinPartitions("partition", "offset"), first)
-        for r in rows.groupBy("partition").count().collect():
-            before[r[0]] += r[1]
+        # This is the order of the offsets, and the one that numbering them leaves behind, so nothing is sorted again.
+        write(rows.withColumn("offset", offset.cast("bigint")).sortWithinPartitions("partition", "event_time", "line_id"), first)
+        for number, size in sizes[first].items():
+            before[number] += size
 
 
 def to_topic(options: Mapping[str, str], fmt: str = "kafka") -> Callable[[DataFrame, int], None]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import models, reports, sessions
 from logweave.plans import analytics, batch
+from logweave.streaming import replay
 
 
 def _plan(df) -> str:
@@ -59,3 +60,11 @@ def test_visitor_models_read_the_log_once(spark, data_root, monkeypatch, job):
     monkeypatch.setattr(models, "cut_lineage", lambda df: plans.append(_plan(df)) or keep(df))
     job(spark, f"{data_root}/sf0.001")
     assert [p.count("parseJson") for p in plans] == [1]
+
+
+def test_replay_sorts_each_slice_once(spark):
+    views = spark.createDataFrame([(1, "a", "x", 0), (2, "b", "y", 5), (3, "a", "z", 9)], "line_id long, key string, value string, at long")
+    messages = views.select("line_id", "key", "value", F.timestamp_seconds("at").alias("event_time"))
+    plans = []
+    replay.publish(messages, lambda rows, first: plans.append(_plan(rows)), partitions=2)
+    assert [len(re.findall(r"\bSort \[", p)) for p in plans] == [1]
