@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from logweave.llm.columns import quoted, shuffles_dropped, stored, stored_briefl
 
 LENGTH = 50             # bytes that must match
 GRAM = 16               # opening bytes of a suffix that pick the cover
-PIECE = 1 << 20         # bytes of text handled at once; below 2**24
+PIECE = 1 << 15         # bytes of text handled at once, so that some twenty numbers a byte stay in the processor's cache; below 2**24
 FILTER_BITS = 26, 29    # least and most bits of a filter, as powers of two; the most take 64 MB of memory
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -41,6 +42,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+@lru_cache(maxsize=4)
 def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)], dtype=np.uint64)
 
@@ -90,8 +92,9 @@ class Cover:
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of ``data[start:end]``."""
         if not hasattr(self, "sums"):
-            self.sums = np.r_[np.uint64(0), np.cumsum(self.eight * _powers(FACTOR, len(self.eight)), dtype=np.uint64)]
-            self.back = _powers(INVERSE, len(self.eight))
+            most = max(2 * PIECE, len(self.eight))
+            self.sums = np.r_[np.uint64(0), np.cumsum(self.eight * _powers(FACTOR, most)[:len(self.eight)], dtype=np.uint64)]
+            self.back = _powers(INVERSE, most)
         return _mixed((self.sums[end - 7] - self.sums[start]) * self.back[start])
 
 

@@ -2,8 +2,11 @@
 
 import random
 import time
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from logweave.llm import char_models, line_frequency, main_text, pseudonyms, queries, repeated_spans, sharding
@@ -94,3 +97,15 @@ def test_copies_of_a_text_leave_no_more_to_compare(spark, monkeypatch):
         return written[-1].count()
 
     assert runs_with(30) == runs_with(1) > 0
+
+
+def test_covering_long_texts_takes_little_memory():
+    texts = pa.array([random.Random(5).randbytes(3 << 20)], pa.binary())
+    tracemalloc.start()
+    try:
+        for data, ends, _, _ in repeated_spans._pieces(texts, 50):
+            cover = repeated_spans.Cover(data, ends, 50)
+            cover.ranks(np.arange(len(cover.first)))
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
