@@ -6,7 +6,8 @@ position.  The encoder takes the longest token that may stand next to the one
 before it, tries its next shorter prefix where it may not, and steps back when
 none fits.  Two tokens may stand side by side if the merge rules never join
 across their border; that is remembered in a table of pairs.  The result is
-exactly what applying the merges in order gives.
+exactly what applying the merges in order gives.  All parts that are new in
+some texts take these steps side by side, as arrays.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ LATIN_PARTS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[{NUMBERS}]+|
 MEMO_PARTS = 200_000  # parts that a worker remembers, in each of two generations
 MEMO_PAIRS = 400_000  # pairs of tokens of which it knows whether they may stand side by side
 MEMO_LETTERS = 64  # longer parts are rare, and would fill the memory
+PAIR_BITS = 20  # places for pairs that arrays of parts look up, as a power of two
+FEW = 24  # so many parts are encoded faster one by one
 CHUNK_LETTERS = 1 << 20  # text encoded at once, but for longer single texts
 PIECE = 1 << 22  # tokens decoded at once
 
@@ -58,22 +61,30 @@ def _is_latin(text: str) -> bool:
 
 
 class Parts(dict):
-    """Tokens of the parts seen lately, as the bytes of 32-bit numbers; a new part is encoded when it is asked for.
+    """Tokens of the parts seen lately, as the bytes of 32-bit numbers; new parts are encoded when they are asked for.
 
     When it is full, the parts become the older generation, and those that are asked for again come back."""
 
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         super().__init__()
         self.encode, self.older = encode, {}
 
-    def __missing__(self, part: str) -> bytes:
-        tokens = self.older.get(part) or array("i", self.encode(part)).tobytes()
-        if len(part) <= MEMO_LETTERS:
-            if len(self) >= MEMO_PARTS:
-                self.older = dict(self)
-                self.clear()
-            self[part] = tokens
-        return tokens
+    def tokens_of(self, parts: list[str]) -> list[bytes]:
+        """The tokens of each of these different parts."""
+        found = list(map(self.get, parts))
+        absent = [i for i, tokens in enumerate(found) if tokens is None]
+        for i in absent:
+            found[i] = self.older.get(parts[i])
+        new = [i for i in absent if found[i] is None]
+        for i, tokens in zip(new, self.encode([parts[i] for i in new])):
+            found[i] = tokens
+        for i in absent:
+            if len(parts[i]) <= MEMO_LETTERS:
+                if len(self) >= MEMO_PARTS:
+                    self.older = dict(self)
+                    self.clear()
+                self[parts[i]] = found[i]
+        return found
 
 
 class BytePairs:
@@ -100,17 +111,41 @@ class BytePairs:
         self.shorter = {i: next((usable[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in usable), None)
                         for t, i in usable.items()}
         # Reversed tokens: a match that ends at a place of the reversed text starts there in the text.
-        self.automaton = ahocorasick.Automaton()
+        # Arrays of parts look up tokens of one and two bytes in a table, and need only the matches of longer ones.
+        self.automaton, self.long_automaton = ahocorasick.Automaton(), ahocorasick.Automaton()
+        self.opening = np.full((256, 257), -1)  # by a byte and the next one, or 256 at the end
         for t, i in usable.items():
             self.automaton.add_word(t[::-1].decode("latin-1"), i)
+            if len(t) == 1:
+                self.opening[t[0]] = np.where(self.opening[t[0]] < 0, i, self.opening[t[0]])
+            elif len(t) == 2:
+                self.opening[t[0], t[1]] = i
+            else:
+                self.long_automaton.add_word(t[::-1].decode("latin-1"), i)
         self.automaton.make_automaton()
+        if len(self.long_automaton):
+            self.long_automaton.make_automaton()
         self.fits_memo: dict[int, bool] = {}
-        self.parts = Parts(self.encode_part)
+        self.parts = Parts(self.encode_parts)
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.lengths = list(map(len, self.bytes))
+        self._as_arrays()
         self.offsets = np.r_[0, np.cumsum(self.lengths)]
         self.blob = np.frombuffer(b"".join(self.bytes), np.uint8)
 
+    def _as_arrays(self) -> None:
+        """The tables again for many parts at once, with -1 for what is not there."""
+        self.sizes = np.array(self.lengths)
+        self.next_shorter = np.full(len(self.bytes), -1)
+        for token, short in self.shorter.items():
+            self.next_shorter[token] = -1 if short is None else short
+        self.halves = np.full((3, len(self.bytes)), -1)  # left and right half of each token, and the rank of their merge
+        for token, made in self.parents.items():
+            self.halves[:, token] = made
+        pairs = np.array([(a << 32 | b, rank) for (a, b), rank in self.rank.items()] + [(1 << 62, 0)])
+        self.merged, self.merge_rank = pairs[np.argsort(pairs[:, 0])].T.copy()
+        self.known_pairs = np.full(1 << PAIR_BITS, -1)
+
     def fits(self, a: int, b: int) -> bool:
         """Whether the merges leave ``a`` and ``b`` apart when they stand side by side."""
         # Undo the merges on both sides, latest first.  At each stage the two tokens at the border
@@ -138,6 +173,82 @@ class BytePairs:
             found = self.fits_memo[pair] = self.fits(a, b)
         return found
 
+    def all_fit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`fits` for each pair of two arrays."""
+        out, live = np.ones(len(a), bool), np.arange(len(a))
+        limit = np.full(len(a), 1 << 62)
+        while len(live):
+            pair = a << 32 | b
+            at = np.searchsorted(self.merged, pair)
+            joined = (self.merged[at] == pair) & (self.merge_rank[at] < limit)
+            out[live[joined]] = False
+            up, down = self.halves[2][a], self.halves[2][b]
+            on = ~joined & ((up >= 0) | (down >= 0))
+            live, a, b, up, down = live[on], a[on], b[on], up[on], down[on]
+            left = up > down
+            limit = np.where(left, up, down + 1)
+            a, b = np.where(left, self.halves[1][a], a), np.where(left, b, self.halves[0][b])
+        return out
+
+    def all_may_follow(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """:meth:`all_fit`, remembered: each pair has one place, which the last to come holds."""
+        pair = a << 32 | b
+        place = ((pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        known = self.known_pairs[place]
+        new = np.flatnonzero(known >> 1 != pair)
+        if len(new):
+            known[new] = pair[new] << 1 | self.all_fit(a[new], b[new])
+            self.known_pairs[place[new]] = known[new]
+        return known & 1 == 1
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Tokens of several parts, as the bytes of 32-bit numbers: the steps of :meth:`encode_part`, for all at once."""
+        alone = lambda part: array("i", self.encode_part(part)).tobytes()
+        short = [p for p in parts if len(p) <= MEMO_LETTERS]
+        if len(short) <= FEW:
+            return list(map(alone, parts))
+        if len(short) < len(parts):
+            done = iter(self.encode_parts(short))
+            return [next(done) if len(p) <= MEMO_LETTERS else alone(p) for p in parts]
+        # The parts stand end to end, with a letter between them that no token has.
+        data = [p.encode("utf-8", "surrogatepass").decode("latin-1") for p in parts]
+        text = "\u0100".join(data)
+        found = self.long_automaton.iter(text[::-1]) if len(self.long_automaton) else ()
+        matches = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2)[::-1]
+        letters = np.frombuffer((text + "\u0100").encode("utf-16-le"), np.uint16)
+        longest = np.r_[self.opening[np.minimum(letters[:-1], 255), letters[1:]], -1]  # what it says between parts is never used
+        longest[len(text) - 1 - matches[:, 0]] = matches[:, 1]  # the longest match of a place comes last, and stays
+        ends = np.cumsum(np.fromiter(map(len, data), np.int64, len(data)) + 1) - 1
+        starts = np.r_[0, ends[:-1] + 1]
+        before = np.full(len(text) + 1, -1)  # the token that ends at each place
+        dead = np.zeros(len(text) + 1, bool)  # places from which no way leads to the end
+        which, at, token = np.arange(len(parts)), starts, longest[starts]
+        while len(which) > FEW:
+            last, stuck = before[at], token < 0
+            after = at + self.sizes[token]
+            good = ~stuck & ~dead[np.where(stuck, at, after)]
+            ask = np.flatnonzero(good & (last >= 0))
+            good[ask] = self.all_may_follow(last[ask], token[ask])
+            before[after[good]] = token[good]
+            dead[at[stuck]] = True
+            at = np.where(good, after, np.where(stuck, at - self.sizes[last], at))
+            token = np.where(good, longest[at], self.next_shorter[np.where(stuck, last, token)])
+            on = at < ends[which]
+            which, at, token = which[on], at[on], token[on]
+        for i in which.tolist():
+            tokens = np.array(self.encode_part(parts[i]))
+            before[starts[i] + np.cumsum(self.sizes[tokens])] = tokens
+        # Back from the ends, over the tokens that stayed.
+        used, which, at = np.zeros(len(text) + 1, bool), np.arange(len(parts)), ends
+        while len(which):
+            used[at] = True
+            at = at - self.sizes[before[at]]
+            on = at > starts[which]
+            which, at = which[on], at[on]
+        tokens = before[used].astype(np.int32).tobytes()
+        borders = [0, *(4 * np.cumsum(used)[ends]).tolist()]
+        return [tokens[a:b] for a, b in zip(borders, borders[1:])]
+
     def encode_part(self, part: str) -> tuple[int, ...]:
         """Tokens of one part of a text, by longest match with steps back."""
         data = part.encode("utf-8", "surrogatepass")
@@ -198,7 +309,11 @@ class BytePairs:
         parts = pa.array(chain.from_iterable(cut), pa.string(), size=sum(map(len, cut))).dictionary_encode()
         # Texts are cut at the names of special tokens, so no other part can equal one.
         special = {name: array("i", [i]).tobytes() for name, i in self.special.items()}
-        found = [special.get(p) or self.parts[p] for p in parts.dictionary.to_pylist()]
+        different = parts.dictionary.to_pylist()
+        found = self.parts.tokens_of([p for p in different if p not in special])
+        if len(found) < len(different):
+            plain = iter(found)
+            found = [special.get(p) or next(plain) for p in different]
         tokens = np.frombuffer(b"".join(found), np.int32)
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         which = parts.indices.to_numpy()

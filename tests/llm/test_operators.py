@@ -264,6 +264,23 @@ def test_tokens_equal_the_tokenizers_library(monkeypatch, memo):
         assert coder.decode(np.array(ids, np.int64)) == text
 
 
+@pytest.mark.parametrize("memo", [10, 400_000])
+def test_new_parts_of_many_texts_are_encoded_together(monkeypatch, memo):
+    monkeypatch.setattr(byte_pairs, "MEMO_PARTS", memo)
+    coder = byte_pairs.BytePairs(byte_pairs.read_vocabulary())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pick, alone, one = random.Random(17), [], coder.encode_part
+    monkeypatch.setattr(coder, "encode_part", lambda part: alone.append(part) or one(part))
+    letters = [chr(i) for i in range(33, 400)] + list("stremdlinghou") * 40 + ["中", "😀", "\x00", "Ā"]
+    texts = [" ".join("".join(pick.choices(letters, k=pick.randint(1, 30))) for _ in range(20)) + "<|endoftext|>" for _ in range(300)]
+    for _ in range(2):
+        ids, sizes = coder.encode_texts(texts)
+        want = library.encode_batch(texts, add_special_tokens=False)
+        assert ids.tolist() == [i for w in want for i in w.ids]
+        assert sizes.tolist() == [len(w.ids) for w in want]
+    assert len(alone) <= 2 * byte_pairs.FEW
+
+
 def test_main_text_leaves_furniture_out():
     # A made-up page with the usual parts around an article.
     article = ["A short heading", "This is the first paragraph of the article and it has & enough words to be sure of it.", "Short one.",
